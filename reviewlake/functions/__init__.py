@@ -2,6 +2,7 @@
 
 from reviewlake.functions.keys import digest_key
 from reviewlake.functions.numeric import rate, rnd
+from reviewlake.functions.scalars import attach_scalars
 from reviewlake.functions.text import (
     TOKEN,
     WHITESPACE,
@@ -17,6 +18,7 @@ __all__ = [
     "WHITESPACE",
     "WORD",
     "alnum_only",
+    "attach_scalars",
     "digest_key",
     "rate",
     "rnd",
