@@ -2,7 +2,7 @@
 
 from reviewlake.functions.keys import digest_key
 from reviewlake.functions.numeric import rate, rnd
-from reviewlake.functions.scalars import attach_scalars
+from reviewlake.functions.scalars import attach_scalars, broadcast_if_small
 from reviewlake.functions.text import (
     TOKEN,
     WHITESPACE,
@@ -19,6 +19,7 @@ __all__ = [
     "WORD",
     "alnum_only",
     "attach_scalars",
+    "broadcast_if_small",
     "digest_key",
     "rate",
     "rnd",

@@ -13,3 +13,13 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     key = "_scalar_key"
     right = F.broadcast(one_row.withColumn(key, F.lit(0)))
     return df.withColumn(key, F.lit(0)).join(right, key, "inner").drop(key)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast hint for a dimension table whose row count is checked first.
+
+    A table above ``max_rows`` is returned as is, so the planner falls back
+    to a shuffled join instead of shipping it to every task.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
