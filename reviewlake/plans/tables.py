@@ -4,20 +4,43 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import sources
 from reviewlake.operators import cleaning, features, quality
+from reviewlake.session import ensure_checkpoint_dir
 
 
 class ReviewTables:
-    """Lazily derived tables over ``data_dir``; each is built at most once."""
+    """Lazily derived tables over ``data_dir``; each is built at most once.
+
+    Jobs that read the review features many times (model fits, several
+    branches of one report) set ``keep_features``: the features are then
+    checkpointed once to the shared checkpoint folder, which also replaces
+    their long lineage by a plain scan, instead of being recomputed from the
+    dump for every branch.
+    """
+
+    keep_features = False
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+        A checkpointed table survives the loss of an executor, and later
+        plans start from its files instead of re-planning the whole chain.
+        """
+        ensure_checkpoint_dir(self.spark)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return kept
+
     @cached_property
     def raw(self) -> DataFrame:
         return sources.read_raw_reviews(self.spark, self.data_dir)
@@ -60,7 +83,8 @@ class ReviewTables:
     @cached_property
     def features(self) -> DataFrame:
         """F: filled fields, text, lengths, sentiment and flags per review."""
-        return features.review_features(self.analysed)
+        f = features.review_features(self.analysed)
+        return self.keep(f) if self.keep_features else f
 
     @cached_property
     def quality(self) -> DataFrame:

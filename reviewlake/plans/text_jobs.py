@@ -22,6 +22,8 @@ TOPIC_WORDS = 12
 class TextTables(ReviewTables):
     """Adds term tables, vocabularies and fitted topic models."""
 
+    keep_features = True
+
     @cached_property
     def english(self) -> list[str]:
         return terms.stop_word_list(self.stop_list(("english",)))
@@ -32,7 +34,7 @@ class TextTables(ReviewTables):
 
     @cached_property
     def review_terms(self) -> DataFrame:
-        return terms.extract_terms(self.features, self.english)
+        return self.keep(terms.extract_terms(self.features, self.english))
 
     @cached_property
     def lift_vocabulary(self) -> DataFrame:
@@ -72,7 +74,7 @@ class TextTables(ReviewTables):
     def corpus_vectors(self) -> DataFrame:
         """Count vectors of every complaint (empty vectors included) for LDA."""
         docs = terms.with_terms(self.corpus.select("review_id", "text"), self.english, ngrams=1, out_col="tokens")
-        return topics.lda_vectors(docs.select("review_id", "tokens"), self.topic_vocab_list)
+        return self.keep(topics.lda_vectors(docs.select("review_id", "tokens"), self.topic_vocab_list))
 
     @cached_property
     def lda_model(self):
