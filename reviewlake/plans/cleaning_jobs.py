@@ -7,33 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlake import sources
 from reviewlake.operators import cleaning, quality
 from reviewlake.plans.tables import ReviewTables
+from reviewlake.session import output_folder
 
 
 def load_review_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Cleaned review table C; written to ``output`` as Parquet when given."""
-    cleaned = ReviewTables(spark, data_dir).cleaned
-    if output:
-        sources.write_table(cleaned, output)
-        return spark.read.parquet(output)
-    return cleaned
+    """Write the cleaned review table C as Parquet and return it as read back.
+
+    Without ``output`` the table goes to a fresh folder in the shared
+    checkpoint folder.
+    """
+    return _written(spark, ReviewTables(spark, data_dir).cleaned, output, "cleaned_reviews")
 
 
 def build_analysis_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Analysis table A: products with >= 200 cleaned reviews, at most 500 each."""
-    analysed = ReviewTables(spark, data_dir).analysed
-    if output:
-        sources.write_table(analysed, output)
-        return spark.read.parquet(output)
-    return analysed
+    """Write analysis table A: products with >= 200 cleaned reviews, at most 500 each."""
+    return _written(spark, ReviewTables(spark, data_dir).analysed, output, "analysis_reviews")
 
 
 def build_product_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Product metadata M: deduplicated catalog joined to analysed means and counts."""
-    metadata = ReviewTables(spark, data_dir).metadata
-    if output:
-        sources.write_table(metadata, output)
-        return spark.read.parquet(output)
-    return metadata
+    """Write product metadata M: deduplicated catalog joined to analysed means and counts."""
+    return _written(spark, ReviewTables(spark, data_dir).metadata, output, "product_metadata")
+
+
+def _written(spark: SparkSession, df: DataFrame, output: str | None, name: str) -> DataFrame:
+    path = output or output_folder(spark, name)
+    sources.write_table(df, path)
+    return spark.read.parquet(path)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +52,10 @@ def label_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def product_quality_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quality table P in report order; written to ``output`` when given."""
-    ordered = quality.order_quality_table(ReviewTables(spark, data_dir).quality)
-    if output:
-        sources.write_table(ordered, output)
-        return spark.read.parquet(output)
-    return ordered
+    """Write the quality table P (report order) and return it as read back."""
+    table = ReviewTables(spark, data_dir).quality
+    written = _written(spark, table, output, "product_quality")
+    return quality.order_quality_table(written)
 
 
 def normalized_products(spark: SparkSession, data_dir: str) -> DataFrame:

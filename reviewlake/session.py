@@ -29,3 +29,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's output inside the shared checkpoint folder.
+
+    Used when a writing job is run without an explicit destination.
+    """
+    import uuid
+
+    base = ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/outputs/{name}-{uuid.uuid4().hex}"

@@ -56,3 +56,8 @@ def read_review_csv(
 def write_json_documents(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write one JSON document per row, keeping null fields as ``null``."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+
+
+def json_schema_of(df: DataFrame) -> T.StructType:
+    """Schema for reading back JSON written from ``df`` (map keys stay strings)."""
+    return df.schema
