@@ -25,5 +25,8 @@ def reference_sql() -> dict[str, str]:
         if not item.name.endswith(".sql") or item.name == _PRELUDE:
             continue
         body = item.read_text().strip().rstrip(";")
+        if body[:4].upper() == "WITH":
+            # The query's own common table expressions extend the shared list.
+            body = "," + body[4:]
         out[item.name[:-4]] = f"WITH {prelude}\n{body}"
     return out
