@@ -11,6 +11,8 @@ from reviewlake.plans.tables import ReviewTables
 class DashboardTables(ReviewTables):
     """Adds per-product bad rates, band baselines and scorecards."""
 
+    keep_analysed = True
+
     @property
     def bad_rates(self) -> DataFrame:
         return quality.product_bad_rate(self.normalized, self.analysed)

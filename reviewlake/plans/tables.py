@@ -20,10 +20,12 @@ class ReviewTables:
     branches of one report) set ``keep_features``: the features are then
     checkpointed once to the shared checkpoint folder, which also replaces
     their long lineage by a plain scan, instead of being recomputed from the
-    dump for every branch.
+    dump for every branch. ``keep_analysed`` does the same for the analysis
+    reviews, which the dashboard jobs read in several branches.
     """
 
     keep_features = False
+    keep_analysed = False
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -73,7 +75,8 @@ class ReviewTables:
     @cached_property
     def analysed(self) -> DataFrame:
         """A: reviews of products with >= 200 cleaned reviews, capped at 500."""
-        return cleaning.analysis_reviews(self.cleaned)
+        a = cleaning.analysis_reviews(self.cleaned)
+        return self.keep(a) if self.keep_analysed else a
 
     @cached_property
     def metadata(self) -> DataFrame:
