@@ -109,3 +109,21 @@ def negative_leaderboard(enriched: DataFrame, n: int = 10) -> DataFrame:
         rnd(F.col("verified_rate"), 3).alias("verified_rate"),
         rnd(F.col("avg_word_len"), 2).alias("avg_word_len"),
     )
+
+
+def filter_facets(df: DataFrame, brand: str = "ALL", band: str = "ALL", sentiment: str = "ALL") -> DataFrame:
+    """Exact, case-sensitive facet equality; 'ALL' skips a facet.
+
+    Facets missing from ``df`` are ignored, so the same call serves product
+    tables (brand, band) and review tables (brand, sentiment).
+    """
+    for col, value in (("brand", brand), ("quality_band", band), ("sentiment", sentiment)):
+        if value != "ALL" and col in df.columns:
+            df = df.where(F.col(col) == value)
+    return df
+
+
+def product_leaderboard(enriched: DataFrame, brand: str = "ALL", sentiment: str = "ALL", n: int = 10) -> DataFrame:
+    """Top products by negative share after filtering reviews by brand and sentiment first."""
+    rows = filter_facets(enriched, brand=brand, sentiment=sentiment)
+    return negative_leaderboard(rows, n).where(F.col("scope") == "ALL").drop("scope")

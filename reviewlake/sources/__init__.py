@@ -16,7 +16,9 @@ from reviewlake.sources.tables import (
     table_path,
 )
 from reviewlake.sources.files import (
+    read_catalog_json,
     read_review_csv,
+    read_review_json,
     write_json_documents,
     write_review_csv,
     write_table,
@@ -30,10 +32,12 @@ __all__ = [
     "STOP_WORD_SCHEMA",
     "VECTOR_SCHEMA",
     "read_catalog",
+    "read_catalog_json",
     "read_lexicon",
     "read_raw_reviews",
     "read_requests",
     "read_review_csv",
+    "read_review_json",
     "read_review_vectors",
     "read_stop_words",
     "table_path",

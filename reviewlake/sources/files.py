@@ -61,3 +61,17 @@ def write_json_documents(df: DataFrame, path: str, mode: str = "overwrite") -> N
 def json_schema_of(df: DataFrame) -> T.StructType:
     """Schema for reading back JSON written from ``df`` (map keys stay strings)."""
     return df.schema
+
+
+def read_review_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read (gzip) JSON Lines review dumps with a declared schema; a malformed line fails the job."""
+    from reviewlake.sources.tables import RAW_REVIEW_SCHEMA
+
+    return spark.read.schema(schema or RAW_REVIEW_SCHEMA).option("mode", "FAILFAST").json(path)
+
+
+def read_catalog_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read (gzip) JSON Lines catalog dumps with a declared schema."""
+    from reviewlake.sources.tables import CATALOG_SCHEMA
+
+    return spark.read.schema(schema or CATALOG_SCHEMA).json(path)
