@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -179,14 +180,15 @@ def fit_corpus_nmf(
     inner: int = 10,
     tol: float = 1e-4,
     seed: int = 42,
+    checkpoint_every: int = 10,
 ) -> CorpusNMF:
     """Distributed NMF of a long TF-IDF table ``(review_id, index, weight)``.
 
     Every pass reads each document once, applies ``inner`` multiplicative
     updates to its topic weights, and sums W^T X and W^T W; the driver then
     applies ``inner`` updates to H. Both half-steps never increase the loss,
-    so the recorded loss is non-increasing. The document state is
-    checkpointed every pass to keep the lineage short.
+    so the recorded loss is non-increasing. The document state is persisted
+    every pass and checkpointed every ``checkpoint_every`` passes.
     """
     ensure_checkpoint_dir(spark)
     rows = weights.groupBy("review_id").agg(F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("x"))
@@ -210,10 +212,17 @@ def fit_corpus_nmf(
     h = np.random.RandomState(seed).uniform(0.001, 1.0, size=(k, vocab_size)) * scale
     losses: list[float] = []
     sc = spark.sparkContext
-    for _ in range(max_passes):
+    cached = None
+    for p in range(max_passes):
         h_bc = sc.broadcast((h, h @ h.T))
-        out = state.mapInPandas(_nmf_pass(h_bc, inner, vocab_size), _PASS_SCHEMA).checkpoint(eager=True)
+        out = state.mapInPandas(_nmf_pass(h_bc, inner, vocab_size), _PASS_SCHEMA)
+        # Persist every pass; a reliable checkpoint every few passes bounds the
+        # lineage an executor loss would replay.
+        out = out.checkpoint(eager=True) if (p + 1) % checkpoint_every == 0 else out.persist(StorageLevel.MEMORY_AND_DISK)
         sums = out.where(F.col("kind") > 0).groupBy("kind", "i", "c").agg(F.sum("value").alias("v")).collect()
+        if cached is not None:
+            cached.unpersist()
+        cached = out if out.storageLevel.useMemory or out.storageLevel.useDisk else None
         wtx = np.zeros((k, vocab_size))
         wtw = np.zeros((k, k))
         for r in sums:
