@@ -2,10 +2,12 @@
 
 Every micro-batch (one landed file by default):
 
-1. stores its cleaned rows under ``reviews/batch=<id>``, skipping review ids
-   already stored by earlier batches, so a file landed twice adds nothing;
+1. stores its cleaned rows under ``reviews/batch=<id>/bucket=<b>``, where
+   the bucket is a hash of the product id, skipping review ids already
+   stored by earlier batches, so a file landed twice adds nothing;
 2. recomputes the threshold, cap and catalog join for the products the
-   batch touched only, over all stored rows of those products;
+   batch touched only, over all stored rows of those products; the join on
+   the bucket column lets Spark skip the buckets of untouched products;
 3. writes a new metadata version ``metadata/batch=<id>``: the previous
    version without the touched products, plus their recomputed rows;
 4. records the files it merged under ``merged/batch=<id>``.
@@ -47,29 +49,45 @@ def _versions(spark: SparkSession, path: str, schema: T.StructType, before: int)
         return spark.createDataFrame([], full)
 
 
+BUCKETS = 64
+STORED_SCHEMA = T.StructType(
+    CLEAN_REVIEW_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
+)
+
+
+def _bucket(col: str = "asin") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(STORED_SCHEMA).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], STORED_SCHEMA)
+
+
 def _merge_batch(spark: SparkSession, catalog: DataFrame, state: str, min_reviews: int, cap: int):
     reviews_path = os.path.join(state, "reviews")
     meta_path = os.path.join(state, "metadata")
     merged_path = os.path.join(state, "merged")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = _versions(spark, reviews_path, CLEAN_REVIEW_SCHEMA, batch_id)
-        incoming = clean_reviews(batch).dropDuplicates(["review_id"])
-        new_rows = incoming.join(stored.select("review_id"), "review_id", "left_anti")
-        new_rows.write.mode("overwrite").parquet(os.path.join(reviews_path, f"batch={batch_id}"))
+        incoming = clean_reviews(batch).dropDuplicates(["review_id"]).withColumn("bucket", _bucket())
+        touched = incoming.select("asin", "bucket").distinct()
+        earlier = _stored(spark, reviews_path).where(F.col("batch") < batch_id)
+        seen = earlier.join(touched, ["bucket", "asin"], "left_semi").select("review_id")
+        new_rows = incoming.join(seen, "review_id", "left_anti")
+        new_rows.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(reviews_path, f"batch={batch_id}"))
         batch.select(F.input_file_name().alias("file")).distinct().write.mode("overwrite").parquet(
             os.path.join(merged_path, f"batch={batch_id}")
         )
-        touched = incoming.select("asin").distinct()
-        everything = spark.read.schema(
-            T.StructType(CLEAN_REVIEW_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-        ).parquet(reviews_path).where(F.col("batch") <= batch_id)
-        product_rows = everything.join(touched, "asin", "left_semi").select(*REVIEW_COLUMNS)
+        everything = _stored(spark, reviews_path).where(F.col("batch") <= batch_id)
+        product_rows = everything.join(touched, ["bucket", "asin"], "left_semi").select(*REVIEW_COLUMNS)
         refreshed = product_metadata(catalog, analysis_reviews(product_rows, min_reviews, cap))
         previous = _versions(spark, meta_path, METADATA_SCHEMA, batch_id)
         last = previous.agg(F.max("batch")).collect()[0][0]
         current = previous.where(F.col("batch") == last).drop("batch") if last is not None else previous.drop("batch")
-        kept = current.join(touched, "asin", "left_anti")
+        kept = current.join(touched.select("asin"), "asin", "left_anti")
         kept.unionByName(refreshed).write.mode("overwrite").parquet(os.path.join(meta_path, f"batch={batch_id}"))
 
     return merge
