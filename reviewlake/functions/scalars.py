@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a global aggregate (exactly one row) to every row.
 
-    The aggregate is broadcast and joined on a constant key, so each row
-    meets exactly one partner and the big side is never shuffled.
+    The aggregate becomes one scalar subquery holding a struct of its
+    columns: Spark runs it once, before the main plan, and inlines the value,
+    so there is no join and the big side is never shuffled.
     """
-    key = "_scalar_key"
-    right = F.broadcast(one_row.withColumn(key, F.lit(0)))
-    return df.withColumn(key, F.lit(0)).join(right, key, "inner").drop(key)
+    cols = one_row.columns
+    value = one_row.select(F.struct(*cols).alias("_scalar")).scalar()
+    return df.select("*", *[value[c].alias(c) for c in cols])
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
