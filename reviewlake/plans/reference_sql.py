@@ -16,17 +16,21 @@ def _sql_dir():
     return resources.files("reviewlake.plans").joinpath("sql")
 
 
+def with_shared_tables(body: str) -> str:
+    """Prefix a query's SQL with the shared derived tables."""
+    prelude = _sql_dir().joinpath(_PRELUDE).read_text()
+    body = body.strip().rstrip(";")
+    if body[:4].upper() == "WITH":
+        # The query's own common table expressions extend the shared list.
+        body = "," + body[4:]
+    return f"WITH {prelude}\n{body}"
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete SQL over the stored tables."""
-    folder = _sql_dir()
-    prelude = folder.joinpath(_PRELUDE).read_text()
     out = {}
-    for item in sorted(folder.iterdir(), key=lambda p: p.name):
+    for item in sorted(_sql_dir().iterdir(), key=lambda p: p.name):
         if not item.name.endswith(".sql") or item.name == _PRELUDE:
             continue
-        body = item.read_text().strip().rstrip(";")
-        if body[:4].upper() == "WITH":
-            # The query's own common table expressions extend the shared list.
-            body = "," + body[4:]
-        out[item.name[:-4]] = f"WITH {prelude}\n{body}"
+        out[item.name[:-4]] = with_shared_tables(item.read_text())
     return out
