@@ -51,3 +51,33 @@ def test_negative_coefficients_name_complaints(spark, sf001):
     for cls in {r.sentiment for r in top}:
         coefs = [r.coefficient for r in sorted((r for r in top if r.sentiment == cls), key=lambda r: r.rank)]
         assert coefs == sorted(coefs, reverse=True)
+
+
+def _rank_ok(values, v, q, tol=0.01):
+    """Some rank k of value v lies within tol * n of the exact rank ceil(q n)."""
+    import math
+
+    n = len(values)
+    r = sum(1 for x in values if x <= v)
+    s = sum(1 for x in values if x < v)
+    target = math.ceil(q * n)
+    return v in values and any(abs(k - target) <= tol * n for k in range(s + 1, r + 1))
+
+
+def test_approximate_profiles_within_bounds(spark, sf001):
+    from reviewlake.functions import word_count
+    from reviewlake.plans import stats_jobs
+    from reviewlake.plans.tables import ReviewTables
+
+    t = ReviewTables(spark, sf001)
+    lengths = t.cleaned.select("overall", word_count("reviewText").alias("w")).toPandas()
+    for r in stats_jobs.approx_length_quantiles(spark, sf001).collect():
+        group = lengths[lengths["overall"] == r.overall]["w"].tolist()
+        assert r.n == len(group)
+        assert _rank_ok(group, r.value, r.q)
+    counts = [r.reviews for r in t.cleaned.groupBy("asin").count().withColumnRenamed("count", "reviews").collect()]
+    row = stats_jobs.approx_review_count_summary(spark, sf001).collect()[0]
+    assert row.reviews == sum(counts)
+    assert abs(row.products - len(counts)) <= 0.05 * len(counts)
+    for q, v in ((0.5, row.p50), (0.75, row.p75), (0.99, row.p99)):
+        assert _rank_ok(counts, v, q)
