@@ -81,3 +81,22 @@ def test_approximate_profiles_within_bounds(spark, sf001):
     assert abs(row.products - len(counts)) <= 0.05 * len(counts)
     for q, v in ((0.5, row.p50), (0.75, row.p75), (0.99, row.p99)):
         assert _rank_ok(counts, v, q)
+
+
+def test_product_topics_and_prevalence(spark, sf001):
+    t = text_jobs.TextTables(spark, sf001)
+    topics_ = t.product_topics.toPandas()
+    bad = (
+        t.analysed.where(F.col("overall") <= 2).groupBy("asin").count().toPandas().set_index("asin")["count"].to_dict()
+    )
+    for asin, rows in topics_.groupby("asin"):
+        n = bad[asin]
+        assert n >= 5
+        assert rows["topic_id"].nunique() == min(4, max(1, n // 5))
+        for _, topic in rows.groupby("topic_id"):
+            assert topic["term"].is_unique and len(topic) <= 8
+    prevalence = text_jobs.dominant_topic_prevalence(spark, sf001).toPandas()
+    assert len(prevalence) == 12
+    assert prevalence["reviews"].sum() == t.corpus.count()
+    assert abs(prevalence["percentage"].sum() - 100.0) < 1e-6
+    assert prevalence["is_most"].sum() == 1 and prevalence["is_least"].sum() == 1
