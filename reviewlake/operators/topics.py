@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.functions import broadcast_if_small
+from reviewlake.functions import broadcast_if_small, word_tokens
 from reviewlake.operators import nmf
 from reviewlake.session import ensure_checkpoint_dir
 
@@ -326,3 +326,30 @@ def topic_diversity(lda_terms: DataFrame, nmf_terms: DataFrame, top_k: int = 10)
     both = lda_terms.withColumn("model", F.lit("LDA")).unionByName(nmf_terms.withColumn("model", F.lit("NMF")))
     top = both.where(F.col("rank") <= top_k)
     return top.groupBy("model").agg((F.countDistinct("term") / F.count(F.lit(1))).alias("diversity"))
+
+
+def one_star_reasons(analysed: DataFrame, lexicon: DataFrame, n: int = 3, stars: float = 1.0) -> DataFrame:
+    """The ``n`` complaint categories mentioned by most one-star reviews of each product.
+
+    A review mentions a category when one of its lower-cased word tokens
+    equals one of the category's keywords; each review counts once per
+    category. Ties go to the category of smaller priority. ``share`` is the
+    fraction of the product's one-star reviews that mention the category.
+    """
+    cats = broadcast_if_small(
+        lexicon.where(F.col("kind") == "topic").select(F.col("keyword").alias("token"), "priority", "label"),
+        MAX_LEXICON_ROWS,
+    )
+    low = analysed.where(F.col("overall") == stars)
+    totals = low.groupBy("asin").agg(F.count(F.lit(1)).alias("_n"))
+    tokens = low.select(
+        "review_id", "asin", F.explode(F.array_distinct(word_tokens(F.coalesce(F.col("reviewText"), F.lit(""))))).alias("token")
+    )
+    mentions = tokens.join(cats, "token").select("review_id", "asin", "priority", "label").distinct()
+    counts = mentions.groupBy("asin", "priority", "label").agg(F.count(F.lit(1)).alias("reviews"))
+    w = Window.partitionBy("asin").orderBy(F.col("reviews").desc(), F.col("priority").asc(), F.col("label").asc())
+    top = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return top.join(totals, "asin").select(
+        "asin", "rank", F.col("label").alias("category"), F.col("reviews").cast("bigint"),
+        (F.col("reviews") / F.col("_n")).alias("share"),
+    )

@@ -197,3 +197,9 @@ def label_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def improvement_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = TextTables(spark, data_dir)
     return topics.improvement_actions(t.product_topics, t.lexicon)
+
+
+def one_star_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three complaint categories among each analysed product's one-star reviews."""
+    t = ReviewTables(spark, data_dir)
+    return topics.one_star_reasons(t.analysed, t.lexicon)
