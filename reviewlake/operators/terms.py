@@ -61,8 +61,12 @@ def extract_terms(
     docs: DataFrame, stop_words: list[str], id_col: str = "review_id", text_col: str = "text", ngrams: int = 2
 ) -> DataFrame:
     """``(id, term, ngram, count)`` per term occurring in a document."""
-    with_t = with_terms(docs.select(id_col, text_col), stop_words, text_col, ngrams)
-    exploded = with_t.select(id_col, F.explode("terms").alias("term"))
+    return count_terms(with_terms(docs.select(id_col, text_col), stop_words, text_col, ngrams), id_col)
+
+
+def count_terms(term_arrays: DataFrame, id_col: str = "review_id", terms_col: str = "terms") -> DataFrame:
+    """``(id, term, ngram, count)`` from a column of term arrays."""
+    exploded = term_arrays.select(id_col, F.explode(terms_col).alias("term"))
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("count")).select(
         id_col,
         "term",

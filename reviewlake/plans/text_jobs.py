@@ -32,9 +32,14 @@ class TextTables(ReviewTables):
     def all_stop_words(self) -> list[str]:
         return terms.stop_word_list(self.stop_words)
 
+    @cached_property
+    def review_term_arrays(self) -> DataFrame:
+        """``(review_id, terms)``: each review's unigrams then bigrams, stop words removed."""
+        return self.keep(terms.with_terms(self.features.select("review_id", "text"), self.english).drop("text"))
+
     @cached_property
     def review_terms(self) -> DataFrame:
-        return self.keep(terms.extract_terms(self.features, self.english))
+        return self.keep(terms.count_terms(self.review_term_arrays))
 
     @cached_property
     def lift_vocabulary(self) -> DataFrame:
