@@ -8,6 +8,7 @@ from reviewlake.functions.text import (
     WHITESPACE,
     WORD,
     alnum_only,
+    more_words_than,
     strip_ws,
     word_count,
     word_tokens,
@@ -20,6 +21,7 @@ __all__ = [
     "alnum_only",
     "attach_scalars",
     "broadcast_if_small",
+    "more_words_than",
     "digest_key",
     "rate",
     "rnd",

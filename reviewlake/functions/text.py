@@ -23,6 +23,17 @@ def word_count(col: Column | str) -> Column:
     return F.regexp_count(_c(col), F.lit(WORD))
 
 
+def more_words_than(col: Column | str, n: int) -> Column:
+    """True when the text has more than ``n`` words; null for null text.
+
+    Anchored at the start with possessive quantifiers, the pattern stops at
+    the start of word ``n + 1`` instead of extracting every word, so the
+    filter costs one forward scan of at most the first n + 1 words.
+    """
+    pattern = rf"\A[{WHITESPACE}]*+(?:[^{WHITESPACE}]++[{WHITESPACE}]++){{{n}}}[^{WHITESPACE}]"
+    return _c(col).rlike(pattern)
+
+
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space, keeping inner runs."""
     return F.regexp_replace(_c(col), _STRIP, "")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions import digest_key, word_count
+from reviewlake.functions import digest_key, more_words_than
 
 REVIEW_COLUMNS = ["review_id", "asin", "overall", "reviewText", "summary", "verified"]
 
@@ -21,7 +21,7 @@ def clean_reviews(raw: DataFrame, more_than: int = 20) -> DataFrame:
     Rows with a null body are dropped; text is copied byte for byte.
     The filter is a narrow transformation, so it runs inside the scan stage.
     """
-    return raw.where(F.col("reviewText").isNotNull() & (word_count("reviewText") > more_than)).select(
+    return raw.where(F.col("reviewText").isNotNull() & more_words_than("reviewText", more_than)).select(
         *REVIEW_COLUMNS
     )
 

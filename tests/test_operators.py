@@ -208,3 +208,23 @@ def test_cleaning_funnel_counts(spark, n):
     df = spark.createDataFrame(rows, REVIEW_SCHEMA)
     got = dict(cleaning.cleaning_funnel(df).collect())
     assert got == {"word_filter": n, "min_reviews": 0, "cap": 0}
+
+
+def test_word_threshold_agrees_with_word_count(spark):
+    import random
+
+    from reviewlake.functions import more_words_than
+
+    rng = random.Random(7)
+    spaces = [" ", "\t", "\n", " ", " ", "　", "\x1c", "\r\n"]
+    texts = []
+    for _ in range(400):
+        n = rng.randint(0, 30)
+        parts = [rng.choice(spaces) * rng.randint(0, 2)]
+        for _ in range(n):
+            parts.append(rng.choice(["a", "ab", "é", "x-y", "😀", "'q'"]))
+            parts.append(rng.choice(spaces) * rng.randint(1, 3))
+        texts.append(("".join(parts),))
+    df = spark.createDataFrame(texts, "t string")
+    rows = df.select((word_count("t") > 20).alias("a"), more_words_than("t", 20).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
