@@ -1,19 +1,23 @@
 """Incremental refresh of the product metadata table, one landed file at a time.
 
-Every micro-batch (one landed file by default):
-
-1. stores its cleaned rows under ``reviews/batch=<id>/bucket=<b>``, where
-   the bucket is a hash of the product id, skipping review ids already
-   stored by earlier batches, so a file landed twice adds nothing;
-2. recomputes the threshold, cap and catalog join for the products the
-   batch touched only, over all stored rows of those products; the join on
-   the bucket column lets Spark skip the buckets of untouched products;
-3. writes a new metadata version ``metadata/batch=<id>``: the previous
-   version without the touched products, plus their recomputed rows;
-4. records the files it merged under ``merged/batch=<id>``.
-
-Each step overwrites folders named by the batch id, so a batch replayed after
-a crash produces the same result; progress lives in the stream checkpoint.
+State is bounded per product: a running count of cleaned rows and the
+current capped sample (the ``cap`` rows of smallest digest). The smallest
+digests of (old sample + new rows) are the smallest of all rows, so a batch
+never rereads a product's full history. Every micro-batch (one landed file
+by default):
+
+1. drops review ids already seen for the products it touches (the id store
+   holds ids only and is bucketed by a hash of the product id, so a file
+   landed twice adds nothing and untouched buckets are skipped);
+2. adds its rows to each touched product's count and merges them into the
+   product's sample;
+3. writes a new metadata version: the previous version without the touched
+   products, plus their recomputed rows when they reach ``min_reviews``;
+4. records the files it merged.
+
+Every write goes to folders named by the batch id and reads only earlier
+batches, so a batch replayed after a crash produces the same result;
+progress lives in the stream checkpoint.
 """
 
 from __future__ import annotations
@@ -21,14 +25,16 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.operators.cleaning import REVIEW_COLUMNS, analysis_reviews, clean_reviews, product_metadata
+from reviewlake.functions import digest_key
+from reviewlake.operators.cleaning import REVIEW_COLUMNS, clean_reviews, dedupe_catalog
 from reviewlake.sources.files import CLEAN_REVIEW_SCHEMA
 from reviewlake.streaming.ingest import landed_reviews
 
+BUCKETS = 16
 METADATA_SCHEMA = T.StructType(
     [
         T.StructField("asin", T.StringType()),
@@ -38,66 +44,96 @@ METADATA_SCHEMA = T.StructType(
         T.StructField("review_count", T.LongType()),
     ]
 )
+IDS_SCHEMA = T.StructType([T.StructField("review_id", T.LongType()), T.StructField("asin", T.StringType())])
+COUNTS_SCHEMA = T.StructType([T.StructField("asin", T.StringType()), T.StructField("n", T.LongType())])
+SAMPLE_SCHEMA = T.StructType(CLEAN_REVIEW_SCHEMA.fields + [T.StructField("_key", T.StringType())])
 
 
-def _versions(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame:
-    """Rows of all ``batch=<n>`` folders with n < ``before`` (empty when none)."""
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+def _bucket(col: str = "asin") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
+def _history(spark: SparkSession, path: str, schema: T.StructType, extra: list[T.StructField]) -> DataFrame:
+    """All versions under ``path`` with their partition columns (empty when none)."""
+    full = T.StructType(schema.fields + extra)
     try:
-        return spark.read.schema(full).parquet(path).where(F.col("batch") < before)
+        return spark.read.schema(full).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], full)
 
 
-BUCKETS = 64
-STORED_SCHEMA = T.StructType(
-    CLEAN_REVIEW_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
-)
-
+_BATCH = T.StructField("batch", T.LongType())
+_BUCKET = T.StructField("bucket", T.IntegerType())
 
-def _bucket(col: str = "asin") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
-
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(STORED_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], STORED_SCHEMA)
+def _latest(versions: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+    """For each touched product, its rows of the newest batch before ``batch_id``."""
+    earlier = versions.where(F.col("batch") < batch_id).join(touched, ["bucket", "asin"], "left_semi")
+    newest = Window.partitionBy("asin")
+    return earlier.withColumn("_last", F.max("batch").over(newest)).where(F.col("batch") == F.col("_last")).drop(
+        "_last", "batch", "bucket"
+    )
 
 
-def _merge_batch(spark: SparkSession, catalog: DataFrame, state: str, min_reviews: int, cap: int):
-    reviews_path = os.path.join(state, "reviews")
-    meta_path = os.path.join(state, "metadata")
-    merged_path = os.path.join(state, "merged")
+def _merge_batch(spark: SparkSession, catalog: DataFrame, state: str, min_reviews: int, cap: int, seed: int):
+    paths = {name: os.path.join(state, name) for name in ("ids", "counts", "samples", "metadata", "merged")}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        def out(name: str) -> str:
+            return os.path.join(paths[name], f"batch={batch_id}")
+
         incoming = clean_reviews(batch).dropDuplicates(["review_id"]).withColumn("bucket", _bucket())
         touched = incoming.select("asin", "bucket").distinct()
-        earlier = _stored(spark, reviews_path).where(F.col("batch") < batch_id)
-        seen = earlier.join(touched, ["bucket", "asin"], "left_semi").select("review_id")
-        new_rows = incoming.join(seen, "review_id", "left_anti")
-        new_rows.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(reviews_path, f"batch={batch_id}"))
-        batch.select(F.input_file_name().alias("file")).distinct().write.mode("overwrite").parquet(
-            os.path.join(merged_path, f"batch={batch_id}")
+        ids = _history(spark, paths["ids"], IDS_SCHEMA, [_BATCH, _BUCKET])
+        seen = ids.where(F.col("batch") < batch_id).join(touched, ["bucket", "asin"], "left_semi").select("review_id")
+        fresh = incoming.join(seen, "review_id", "left_anti")
+        fresh.select("review_id", "asin", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(out("ids"))
+        fresh = spark.read.schema(IDS_SCHEMA).parquet(out("ids")).join(incoming, ["review_id", "asin"])
+
+        counts = _history(spark, paths["counts"], COUNTS_SCHEMA, [_BATCH]).withColumn("bucket", _bucket())
+        old_n = _latest(counts, touched, batch_id)
+        added = fresh.groupBy("asin").agg(F.count(F.lit(1)).alias("_add"))
+        new_n = (
+            touched.join(old_n, "asin", "left")
+            .join(added, "asin", "left")
+            .select("asin", "bucket", (F.coalesce("n", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("n"))
         )
-        everything = _stored(spark, reviews_path).where(F.col("batch") <= batch_id)
-        product_rows = everything.join(touched, ["bucket", "asin"], "left_semi").select(*REVIEW_COLUMNS)
-        refreshed = product_metadata(catalog, analysis_reviews(product_rows, min_reviews, cap))
-        previous = _versions(spark, meta_path, METADATA_SCHEMA, batch_id)
-        last = previous.agg(F.max("batch")).collect()[0][0]
-        current = previous.where(F.col("batch") == last).drop("batch") if last is not None else previous.drop("batch")
-        kept = current.join(touched.select("asin"), "asin", "left_anti")
-        kept.unionByName(refreshed).write.mode("overwrite").parquet(os.path.join(meta_path, f"batch={batch_id}"))
+        new_n.drop("bucket").coalesce(1).write.mode("overwrite").parquet(out("counts"))
+
+        samples = _history(spark, paths["samples"], SAMPLE_SCHEMA, [_BATCH, _BUCKET])
+        old_sample = _latest(samples, touched, batch_id)
+        arriving = fresh.select(*REVIEW_COLUMNS, digest_key("review_id", "cap", seed).alias("_key"))
+        order = Window.partitionBy("asin").orderBy("_key", "review_id")
+        merged = (
+            old_sample.unionByName(arriving)
+            .withColumn("_rn", F.row_number().over(order))
+            .where(F.col("_rn") <= cap)
+            .drop("_rn")
+            .withColumn("bucket", _bucket())
+        )
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(out("samples"))
+
+        kept_n = spark.read.schema(COUNTS_SCHEMA).parquet(out("counts")).where(F.col("n") >= min_reviews)
+        sample = spark.read.schema(SAMPLE_SCHEMA).parquet(out("samples")).join(kept_n.select("asin"), "asin", "left_semi")
+        stats = sample.groupBy("asin").agg(
+            F.avg("overall").alias("avg_rating"), F.count(F.lit(1)).alias("review_count")
+        )
+        refreshed = dedupe_catalog(catalog).join(stats, "asin", "inner").select(*METADATA_SCHEMA.fieldNames())
+
+        versions = _history(spark, paths["metadata"], METADATA_SCHEMA, [_BATCH]).where(F.col("batch") < batch_id)
+        last = versions.agg(F.max("batch")).collect()[0][0]
+        current = versions.where(F.col("batch") == last).drop("batch") if last is not None else versions.drop("batch")
+        current.join(touched.select("asin"), "asin", "left_anti").unionByName(refreshed).write.mode("overwrite").parquet(
+            out("metadata")
+        )
+        batch.select(F.input_file_name().alias("file")).distinct().write.mode("overwrite").parquet(out("merged"))
 
     return merge
 
 
 def latest_metadata(spark: SparkSession, state: str) -> DataFrame:
     """The newest metadata version."""
-    versions = spark.read.schema(T.StructType(METADATA_SCHEMA.fields + [T.StructField("batch", T.LongType())])).parquet(
-        os.path.join(state, "metadata")
-    )
+    versions = _history(spark, os.path.join(state, "metadata"), METADATA_SCHEMA, [_BATCH])
     last = versions.agg(F.max("batch")).collect()[0][0]
     return versions.where(F.col("batch") == last).drop("batch")
 
@@ -110,12 +146,13 @@ def upsert_product_metadata(
     checkpoint: str,
     min_reviews: int = 200,
     cap: int = 500,
+    seed: int = 42,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Merge every newly landed file into the metadata table; returns its newest version."""
     query = (
         landed_reviews(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(_merge_batch(spark, catalog, state, min_reviews, cap))
+        .writeStream.foreachBatch(_merge_batch(spark, catalog, state, min_reviews, cap, seed))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
