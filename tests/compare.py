@@ -14,6 +14,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, (list, tuple)):

@@ -228,3 +228,17 @@ def test_word_threshold_agrees_with_word_count(spark):
     df = spark.createDataFrame(texts, "t string")
     rows = df.select((word_count("t") > 20).alias("a"), more_words_than("t", 20).alias("b")).collect()
     assert all(r.a == r.b for r in rows)
+
+
+def test_json_export_keeps_nulls(spark, tmp_path):
+    from reviewlake.sources import write_json_documents
+
+    df = spark.createDataFrame([("p1", None, ["a"]), ("p2", "t", [])], "asin string, title string, topics array<string>")
+    out = str(tmp_path / "docs")
+    write_json_documents(df, out)
+    import glob
+    import json
+
+    docs = [json.loads(line) for f in glob.glob(out + "/*.json") for line in open(f)]
+    assert sorted(d["asin"] for d in docs) == ["p1", "p2"]
+    assert all("title" in d for d in docs)
