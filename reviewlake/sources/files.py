@@ -17,7 +17,8 @@ CLEAN_REVIEW_SCHEMA = T.StructType(
 )
 
 # Options that make a headed CSV round-trip text exactly: quoted multi-line
-# fields, doubled quotes as the escape, no trimming of outer white space.
+# fields, doubled quotes as the escape, no trimming of outer white space, and
+# nulls written as \N so that an empty string stays distinct from a null.
 _CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -25,7 +26,7 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
+    "nullValue": "\\N",
 }
 
 

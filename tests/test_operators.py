@@ -242,3 +242,17 @@ def test_json_export_keeps_nulls(spark, tmp_path):
     docs = [json.loads(line) for f in glob.glob(out + "/*.json") for line in open(f)]
     assert sorted(d["asin"] for d in docs) == ["p1", "p2"]
     assert all("title" in d for d in docs)
+
+
+def test_csv_round_trip_keeps_text(spark, tmp_path):
+    from reviewlake.sources import read_review_csv, write_review_csv
+
+    # Made-up review text exercising the CSV escapes.
+    text = 'He said "great", then\nleft, \\ and a tab\there ,  '
+    rows = [(1, "0000000007", 4.0, text, "", True), (2, "B01", None, "plain", None, None)]
+    df = spark.createDataFrame(rows, REVIEW_SCHEMA)
+    out = str(tmp_path / "csv")
+    write_review_csv(df, out)
+    back = sorted(read_review_csv(spark, out).collect(), key=lambda r: r.review_id)
+    assert back[0].asin == "0000000007" and back[0].reviewText == text and back[0].summary == ""
+    assert back[1].overall is None and back[1].summary is None and back[1].verified is None
