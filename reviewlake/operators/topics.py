@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from reviewlake.functions import broadcast_if_small, word_tokens
 from reviewlake.operators import nmf
-from reviewlake.session import ensure_checkpoint_dir
+from reviewlake.session import ensure_checkpoint_dir, ship_package
 
 MAX_LEXICON_ROWS = 100_000
 TOPIC_SCHEMA = "topic_id int, rank int, term string, weight double"
@@ -191,6 +191,7 @@ def fit_corpus_nmf(
     every pass and checkpointed every ``checkpoint_every`` passes.
     """
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     rows = weights.groupBy("review_id").agg(F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("x"))
     rows = rows.select(
         "review_id", F.col("x.index").cast("array<int>").alias("idx"), F.col("x.weight").alias("val")
@@ -252,6 +253,7 @@ def product_topics(
     are zero rows). k = min(max_topics, max(1, n // per_topic_docs)).
     Groups are bounded by the per-product review cap.
     """
+    ship_package(weights.sparkSession)
     rows = weights.join(group_sizes.select("asin", "n"), "asin")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:

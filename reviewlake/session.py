@@ -40,3 +40,30 @@ def output_folder(spark: SparkSession, name: str) -> str:
 
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/outputs/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Jobs that run Python inside tasks (per-partition and per-group model
+    fits) call this once per application; the package is zipped on the
+    driver and distributed by Spark with the tasks.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="reviewlake-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "reviewlake"), "zip", root_dir=os.path.dirname(package_dir),
+        base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
