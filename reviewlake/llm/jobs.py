@@ -7,8 +7,9 @@ Each takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewlake.llm import quality_rules
+from reviewlake.llm import balanced_shards, fair_mix, quality_rules
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,3 +19,28 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     return quality_rules.quality_report(read(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard out of 16, with equal texts together and row counts even.
+
+    A null text counts as an empty one.
+    """
+    text = F.coalesce("text", F.lit(""))
+    items = read(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).cast("long").alias("text_crc32"),
+        F.md5(text).alias("link"),
+    )
+    return balanced_shards.shard_documents(items).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the sources at weights 5, 2 and 1 takes from each document."""
+    return fair_mix.mix(read(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
