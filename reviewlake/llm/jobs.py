@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import balanced_shards, fair_mix, quality_rules
+from reviewlake.llm import balanced_shards, fair_mix, quality_rules, simhash_groups
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -44,3 +44,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return fair_mix.mix(read(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the first document of its near-duplicate group."""
+    return simhash_groups.near_duplicates(read(spark, data_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )

@@ -32,3 +32,8 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def row_key() -> Column:
+    """A 128-bit name of a document row; rows equal in doc_id and text share it."""
+    return F.md5(F.concat_ws("\x00", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("\x01"))))
