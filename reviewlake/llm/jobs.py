@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import balanced_shards, fair_mix, quality_rules, simhash_groups
+from reviewlake.llm import balanced_shards, fair_mix, lattice_lm, pieces, quality_rules, simhash_groups
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -51,3 +51,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_groups.near_duplicates(read(spark, data_dir, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """The subword-lattice likelihood of every document, learnt from nine in ten of them."""
+    tenth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10
+    docs = read(spark, data_dir, "documents").withColumn("held_out", tenth == 0)
+    return lattice_lm.score_texts(docs, pieces.read_vocabulary(model_file))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gave back its exact text."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode(docs, pieces.read_vocabulary(model_file))
+    return encoded.select("doc_id", F.array_size("piece_ids").alias("n_pieces"), "piece_ids", "restored")
