@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import balanced_shards, fair_mix, lattice_lm, pieces, quality_rules, simhash_groups
+from reviewlake.llm import balanced_shards, fair_mix, lattice_lm, pieces, quality_rules, simhash_groups, substring_dedup
+from reviewlake.llm.words import words
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -65,3 +66,12 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     encoded = pieces.encode(docs, pieces.read_vocabulary(model_file))
     return encoded.select("doc_id", F.array_size("piece_ids").alias("n_pieces"), "piece_ids", "restored")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of what stays."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    counted = docs.withColumn("n_words", F.size(words(F.col("text"))).cast("long"))
+    return substring_dedup.remove_repeats(counted).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256")
+    )
