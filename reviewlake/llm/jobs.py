@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import balanced_shards, fair_mix, lattice_lm, pieces, quality_rules, simhash_groups, substring_dedup
+from reviewlake.llm import (
+    balanced_shards,
+    fair_mix,
+    lattice_lm,
+    pieces,
+    quality_rules,
+    simhash_groups,
+    substring_dedup,
+    vector_graph,
+)
 from reviewlake.llm.words import words
 
 
@@ -75,3 +84,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.remove_repeats(counted).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256")
     )
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, searched among all of them."""
+    vectors = read(spark, data_dir, "embeddings")
+    return vector_graph.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
