@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from reviewlake.llm import (
     balanced_shards,
     fair_mix,
+    language_id,
     lattice_lm,
     pieces,
     quality_rules,
     simhash_groups,
+    site_quality,
     substring_dedup,
     vector_graph,
 )
@@ -90,3 +92,15 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, searched among all of them."""
     vectors = read(spark, data_dir, "embeddings")
     return vector_graph.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labels of four in five of them."""
+    fifth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
+    return language_id.predict_languages(read(spark, data_dir, "documents").withColumn("held_out", fifth == 0))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is good and not toxic, by its text, its source and the source's part in its language."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return site_quality.judge_documents(docs, labels, ["source", "lang"])
