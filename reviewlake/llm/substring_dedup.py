@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already holds, by seed and extend.
 
 A passage is any window of 50 consecutive words. The seed of a window is the
-smallest hash among its 11-word sequences (winnowing), so equal windows have
+smallest hash among its 19-word sequences (winnowing), so equal windows have
 equal seeds, and a text is a chain of runs: stretches of windows with one seed.
 
 Documents meet on seeds. Where the whole run around a seed is equal, it is
@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.session import ensure_checkpoint_dir, output_folder, ship_package
+from reviewlake.llm.words import stored
+from reviewlake.session import ensure_checkpoint_dir, ship_package
 
 WINDOW = 50
-SEED_WORDS = 11
+SEED_WORDS = 19
 CACHE_ENTRIES = 500_000
 BLANKS = re.compile("([\x20\x09-\x0d]+)")
 
@@ -128,18 +129,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     A range ``[start, end)`` is packed into one number, ``start << 32 | end``.
     """
-    spark = docs.sparkSession
-    folder = output_folder(spark, "seed-runs")
     named = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     schema = "doc_id long, text_hash long, start int, length int, seed long, region long"
-    named.mapInArrow(find_runs, schema).write.parquet(folder)
-    runs = spark.read.schema(schema).parquet(folder)
+    runs = stored(named.mapInArrow(find_runs, schema), "seed-runs")
 
     met = runs.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    shared = runs.join(met.select("seed"), "seed", "left_semi").checkpoint()
+    shared = stored(runs.join(met.select("seed"), "seed", "left_semi"), "shared-runs")
     same = ["seed", "region", "length"]
     first = shared.groupBy(*same).agg(F.min("doc_id").alias("first")).checkpoint()
-    whole = shared.join(first, same).select("doc_id", "text_hash", "start", "length", "seed", "first").checkpoint()
+    whole = shared.join(first, same).select("doc_id", "text_hash", "start", "length", "seed", "first")
+    whole = stored(whole, "compared-runs")
     copied = whole.where(F.col("first") < F.col("doc_id")).select(
         "doc_id", "text_hash", "start", (F.col("start") + F.col("length") + WINDOW - 1).alias("end")
     )
@@ -151,9 +150,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct("start", "length")).alias("runs"))
     )
-    windows = named.join(unsure, ["doc_id", "text_hash"]).mapInArrow(
-        find_windows, "doc_id long, text_hash long, start int, window long"
-    ).checkpoint()
+    schema = "doc_id long, text_hash long, start int, window long"
+    windows = stored(named.join(unsure, ["doc_id", "text_hash"]).mapInArrow(find_windows, schema), "windows")
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     earliest = earliest.where("low < high").select("window", "low").checkpoint()
     extended = windows.join(earliest, "window").where(F.col("low") < F.col("doc_id")).select(
