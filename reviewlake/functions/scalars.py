@@ -14,13 +14,3 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     cols = one_row.columns
     value = one_row.select(F.struct(*cols).alias("_scalar")).scalar()
     return df.select("*", *[value[c].alias(c) for c in cols])
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a dimension table whose row count is checked first.
-
-    A table above ``max_rows`` is returned as is, so the planner falls back
-    to a shuffled join instead of shipping it to every task.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df

@@ -50,13 +50,12 @@ def cap_per_product(reviews: DataFrame, n: int = 500, seed: int = 42, purpose: s
 def analysis_reviews(cleaned: DataFrame, min_reviews: int = 200, cap: int = 500, seed: int = 42) -> DataFrame:
     """Reviews of products with at least ``min_reviews`` cleaned rows, capped (table A).
 
-    Counts are a partial aggregate; the semi join keeps only products that
-    reach the threshold and adaptive execution broadcasts the small id list
-    when its measured size allows, or splits a skewed product otherwise.
+    The semi join comes before the ranking, so the text of products below the
+    threshold is neither hashed nor sorted. Adaptive execution broadcasts the
+    id list when its measured size allows, or splits a skewed product.
     """
     kept = reviews_per_product(cleaned).where(F.col("reviews") >= min_reviews).select("asin")
-    capped = cap_per_product(cleaned, cap, seed)
-    return capped.join(kept, "asin", "left_semi").select(*REVIEW_COLUMNS)
+    return cap_per_product(cleaned.join(kept, "asin", "left_semi"), cap, seed).select(*REVIEW_COLUMNS)
 
 
 def dedupe_catalog(catalog: DataFrame) -> DataFrame:

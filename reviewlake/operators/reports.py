@@ -18,7 +18,8 @@ def product_reports(
 ) -> DataFrame:
     """Scorecard plus topics, their labels, star counts, actions and terms.
 
-    Complaint terms are listed only for products without topics. Every list
+    Complaint terms are listed only for products without topics. Labels stand
+    at the positions of their topics, null where a topic has none. Every list
     is empty rather than null. All parts are keyed by product and joined
     once each, after being reduced to one row per product.
     """
@@ -30,7 +31,7 @@ def product_reports(
     ).select(
         "asin",
         F.transform("_t", lambda s: s["words"]).alias("topics"),
-        F.filter(F.transform("_t", lambda s: s["label"]), lambda x: x.isNotNull()).alias("topic_labels"),
+        F.transform("_t", lambda s: s["label"]).alias("topic_labels"),
     )
     term_lists = complaint_terms.groupBy("asin").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("rank", "term"))), lambda s: s["term"]).alias("_terms")

@@ -66,7 +66,13 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int, group: str = "
         F.when(flat, F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("_x") - F.col("_lo")) / width).cast("int") + 1
+    guess = F.floor((F.col("_x") - F.col("_lo")) / width).cast("int") + 1
+    # The division may round across an edge, so the computed edges decide.
+    raw_bin = (
+        F.when(F.col("_x") < F.col("_lo") + (guess - 1) * width, guess - 1)
+        .when(F.col("_x") >= F.col("_lo") + guess * width, guess + 1)
+        .otherwise(guess)
+    )
     counted = (
         data.join(F.broadcast(ranges), group)
         .select(group, F.least(raw_bin, F.lit(bins)).alias("bin"))

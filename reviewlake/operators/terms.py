@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import WHITESPACE, alnum_only, attach_scalars, word_tokens
 
-MAX_STOP_WORDS = 100_000
-
 
 def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """The words of a stop-word table as a parameter list (size checked).
+    """The words of a stop-word table as a parameter list.
 
-    Like MLlib's ``StopWordsRemover``, the list is a job parameter shipped
-    with each task; a table beyond ``MAX_STOP_WORDS`` is refused.
+    Like the list of MLlib's ``StopWordsRemover`` it is shipped with each
+    task. It depends on the languages of the texts, not on their number.
     """
-    rows = stop_words.select("word").distinct().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word table exceeds {MAX_STOP_WORDS} words")
+    rows = stop_words.select("word").distinct().collect()
     return sorted(r["word"] for r in rows if r["word"] is not None)
 
 

@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.functions import broadcast_if_small, word_tokens
+from reviewlake.functions import word_tokens
 from reviewlake.operators import nmf
 from reviewlake.session import ensure_checkpoint_dir, ship_package
 
-MAX_LEXICON_ROWS = 100_000
 TOPIC_SCHEMA = "topic_id int, rank int, term string, weight double"
 
 
@@ -283,10 +282,7 @@ def _topic_words(topics: DataFrame, keys: list[str]) -> DataFrame:
 
 def label_topics(topics: DataFrame, lexicon: DataFrame, prefix: str = "Likely complaint: ") -> DataFrame:
     """The first (lowest priority) complaint category whose keyword a topic mentions."""
-    cats = broadcast_if_small(
-        lexicon.where(F.col("kind") == "topic").select(F.col("keyword").alias("word"), "priority", "label"),
-        MAX_LEXICON_ROWS,
-    )
+    cats = lexicon.where(F.col("kind") == "topic").select(F.col("keyword").alias("word"), "priority", "label")
     keys = ["asin", "topic_id"]
     matched = _topic_words(topics, keys).join(cats, "word").groupBy(*keys).agg(
         F.min_by("label", F.struct("priority", "label")).alias("_label")
@@ -298,10 +294,7 @@ def label_topics(topics: DataFrame, lexicon: DataFrame, prefix: str = "Likely co
 
 def improvement_actions(topics: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every action whose keyword appears among a product's topic words, by priority."""
-    acts = broadcast_if_small(
-        lexicon.where(F.col("kind") == "action").select(F.col("keyword").alias("word"), "priority", "label"),
-        MAX_LEXICON_ROWS,
-    )
+    acts = lexicon.where(F.col("kind") == "action").select(F.col("keyword").alias("word"), "priority", "label")
     matched = (
         _topic_words(topics, ["asin"])
         .join(acts, "word")
@@ -338,10 +331,7 @@ def one_star_reasons(analysed: DataFrame, lexicon: DataFrame, n: int = 3, stars:
     category. Ties go to the category of smaller priority. ``share`` is the
     fraction of the product's one-star reviews that mention the category.
     """
-    cats = broadcast_if_small(
-        lexicon.where(F.col("kind") == "topic").select(F.col("keyword").alias("token"), "priority", "label"),
-        MAX_LEXICON_ROWS,
-    )
+    cats = lexicon.where(F.col("kind") == "topic").select(F.col("keyword").alias("token"), "priority", "label")
     low = analysed.where(F.col("overall") == stars)
     totals = low.groupBy("asin").agg(F.count(F.lit(1)).alias("_n"))
     tokens = low.select(

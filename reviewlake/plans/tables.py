@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import sources
 from reviewlake.operators import cleaning, features, quality
-from reviewlake.session import ensure_checkpoint_dir
+from reviewlake.session import output_folder
 
 
 class ReviewTables:
@@ -18,7 +17,7 @@ class ReviewTables:
 
     Jobs that read the review features many times (model fits, several
     branches of one report) set ``keep_features``: the features are then
-    checkpointed once to the shared checkpoint folder, which also replaces
+    stored once in the shared checkpoint folder, which also replaces
     their long lineage by a plain scan, instead of being recomputed from the
     dump for every branch. ``keep_analysed`` does the same for the analysis
     reviews, which the dashboard jobs read in several branches.
@@ -32,16 +31,15 @@ class ReviewTables:
         self.data_dir = data_dir
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+        """Store ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-        A checkpointed table survives the loss of an executor, and later
-        plans start from its files instead of re-planning the whole chain.
+        The files survive the loss of an executor, later plans start from
+        them instead of re-planning the whole chain, and each job reads only
+        the columns that it needs.
         """
-        ensure_checkpoint_dir(self.spark)
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return kept
+        folder = output_folder(self.spark, "table")
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     @cached_property
     def raw(self) -> DataFrame:

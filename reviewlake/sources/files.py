@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CLEAN_REVIEW_SCHEMA = T.StructType(
@@ -65,14 +66,26 @@ def json_schema_of(df: DataFrame) -> T.StructType:
 
 
 def read_review_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read (gzip) JSON Lines review dumps with a declared schema; a malformed line fails the job."""
+    """Read (gzip) JSON Lines review dumps with a declared schema; a malformed line fails the job.
+
+    Records without a ``review_id`` get one from a hash of their content, with
+    exact duplicates numbered, so samples and splits repeat on every reading.
+    """
     from reviewlake.sources.tables import RAW_REVIEW_SCHEMA
 
-    return spark.read.schema(schema or RAW_REVIEW_SCHEMA).option("mode", "FAILFAST").json(path)
+    rows = spark.read.schema(schema or RAW_REVIEW_SCHEMA).option("mode", "FAILFAST").json(path)
+    if "review_id" not in rows.columns:
+        return rows
+    content = F.xxhash64(*[c for c in rows.columns if c != "review_id"])
+    copy = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
+    numbered = rows.withColumn("_content", content).withColumn("_copy", copy)
+    return numbered.select(
+        *[F.coalesce(c, F.xxhash64("_content", "_copy")).alias(c) if c == "review_id" else c for c in rows.columns]
+    )
 
 
 def read_catalog_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read (gzip) JSON Lines catalog dumps with a declared schema."""
+    """Read (gzip) JSON Lines catalog dumps with a declared schema; a malformed line fails the job."""
     from reviewlake.sources.tables import CATALOG_SCHEMA
 
-    return spark.read.schema(schema or CATALOG_SCHEMA).json(path)
+    return spark.read.schema(schema or CATALOG_SCHEMA).option("mode", "FAILFAST").json(path)
