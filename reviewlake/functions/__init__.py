@@ -1,6 +1,6 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
-from reviewlake.functions.keys import digest_key
+from reviewlake.functions.keys import digest_key, with_record_ids
 from reviewlake.functions.numeric import rate, rnd
 from reviewlake.functions.scalars import attach_scalars
 from reviewlake.functions.text import (
@@ -22,6 +22,7 @@ __all__ = [
     "attach_scalars",
     "more_words_than",
     "digest_key",
+    "with_record_ids",
     "rate",
     "rnd",
     "strip_ws",

@@ -123,7 +123,40 @@ def filter_facets(df: DataFrame, brand: str = "ALL", band: str = "ALL", sentimen
     return df
 
 
-def product_leaderboard(enriched: DataFrame, brand: str = "ALL", sentiment: str = "ALL", n: int = 10) -> DataFrame:
-    """Top products by negative share after filtering reviews by brand and sentiment first."""
-    rows = filter_facets(enriched, brand=brand, sentiment=sentiment)
-    return negative_leaderboard(rows, n).where(F.col("scope") == "ALL").drop("scope")
+def sentiment_leaderboard(enriched: DataFrame, n: int = 10) -> DataFrame:
+    """Products with the most reviews of each sentiment, over all rows ('ALL') and within each brand."""
+    rows = enriched.where(F.col("title").isNotNull() & F.col("brand").isNotNull())
+    stats = rows.groupBy("sentiment", "asin", "title", "brand").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("overall").alias("avg_rating"),
+        F.avg(F.col("verified").cast("double")).alias("verified_rate"),
+        F.avg("word_len").alias("avg_word_len"),
+    )
+    # A brand spelled like the whole-catalog scope has no scope of its own.
+    scopes = F.array_distinct(F.array(F.lit("ALL"), F.col("brand")))
+    ranked = _top(
+        stats.withColumn("scope", F.explode(scopes)), [F.col("reviews").desc(), F.col("asin").asc()], n, ["scope", "sentiment"]
+    )
+    return ranked.select(
+        "scope", "sentiment", "rank", "asin", "title", "brand", "reviews",
+        rnd(F.col("avg_rating"), 3).alias("avg_rating"),
+        rnd(F.col("verified_rate"), 3).alias("verified_rate"),
+        rnd(F.col("avg_word_len"), 2).alias("avg_word_len"),
+    )
+
+
+def brand_verified_gap(enriched: DataFrame, margin: float = 5.0) -> DataFrame:
+    """Verified-minus-unverified gaps per brand; beyond ``margin`` points of bad reviews they diverge."""
+    verified = F.col("verified")
+    bad = F.coalesce(F.col("overall") <= 2, F.lit(False)).cast("double")
+
+    def gap(value: F.Column) -> F.Column:
+        return F.avg(F.when(verified, value)) - F.avg(F.when(~verified, value))
+
+    gaps = enriched.where(F.col("brand").isNotNull()).groupBy("brand").agg(
+        F.count_if(verified).alias("verified_reviews"),
+        F.count_if(~verified).alias("unverified_reviews"),
+        rnd(gap(F.col("overall")), 3).alias("rating_gap"),
+        rnd(100 * gap(bad), 2).alias("bad_rate_gap_points"),
+    )
+    return gaps.withColumn("diverges", F.coalesce(F.abs("bad_rate_gap_points") > margin, F.lit(False)))

@@ -1,6 +1,6 @@
 """Topics from review embeddings: clustering plus class-based TF-IDF terms.
 
-Vectors are L2-normalised and clustered with MLlib k-means; clusters under
+Vectors are L2-normalised and clustered with MLlib's bisecting k-means; clusters under
 the minimum size become the outlier topic -1. Each topic is described by the
 terms that are frequent in it but rare across topics (class-based TF-IDF,
 Grootendorst 2022), computed with grouped sums.
@@ -8,7 +8,7 @@ Grootendorst 2022), computed with grouped sums.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -17,22 +17,34 @@ from pyspark.sql import functions as F
 from reviewlake.functions import attach_scalars
 
 
-def usable_vectors(vectors: DataFrame, dims: int = 16) -> DataFrame:
-    """One vector per review: full-length, no null element, latest encoder first."""
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """One vector per review: no null element, latest encoder first.
+
+    Vectors of another length than most of them do not compare with the rest
+    and are dropped; the usual length comes from the data.
+    """
+    lengths = vectors.where("embedding is not null").groupBy(F.size("embedding").alias("dims")).count()
+    usual = lengths.select(F.max(F.struct("count", "dims")).alias("_u")).select("_u.dims").scalar()
     ok = vectors.where(
         F.col("embedding").isNotNull()
-        & (F.size("embedding") == dims)
+        & (F.size("embedding") == usual)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x))
     )
     pick = Window.partitionBy("review_id").orderBy(F.col("model").desc())
     return ok.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).select("review_id", "model", "embedding")
 
 
-def cluster_topics(docs: DataFrame, k: int, seed: int = 42, min_topic_size: int = 100) -> DataFrame:
-    """Assign each embedded document a topic; small clusters become -1."""
+def cluster_topics(docs: DataFrame, k: int = 20, seed: int = 42, min_topic_size: int = 100) -> DataFrame:
+    """Assign each embedded document one of up to ``k`` topics; small clusters become -1.
+
+    Clusters are divided only while they can give two topics of the minimum
+    size, so a small corpus ends with fewer topics.
+    """
     vec = docs.withColumn("_v", array_to_vector(F.col("embedding").cast("array<double>")))
     normed = Normalizer(p=2.0, inputCol="_v", outputCol="features").transform(vec)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(normed)
+    model = BisectingKMeans(
+        k=k, seed=seed, featuresCol="features", predictionCol="cluster", minDivisibleClusterSize=2.0 * min_topic_size
+    ).fit(normed)
     assigned = model.transform(normed).select("review_id", "text", F.col("cluster").cast("int"))
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
     return assigned.join(F.broadcast(sizes), "cluster").select(

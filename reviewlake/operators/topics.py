@@ -75,10 +75,63 @@ def lda_topic_terms(spark: SparkSession, model, vocab: list[str], n: int = 12) -
     return topic_terms_table(spark, mat, vocab, n)
 
 
-def dominant_topics(spark: SparkSession, model, vectors: DataFrame, k: int) -> DataFrame:
-    """Share of documents whose heaviest topic is each topic (lowest id on ties)."""
-    weights = model.transform(vectors).select(vector_to_array("topicDistribution").alias("w"))
-    assigned = weights.select((F.array_position("w", F.array_max("w")) - 1).cast("int").alias("topic_id"))
+def assigned_topics(model, vectors: DataFrame) -> DataFrame:
+    """Each document's heaviest topic (lowest id on ties) and its share in the document."""
+    weights = model.transform(vectors).withColumn("_w", vector_to_array("topicDistribution"))
+    return weights.select(
+        "review_id",
+        (F.array_position("_w", F.array_max("_w")) - 1).cast("int").alias("topic_id"),
+        F.array_max("_w").alias("weight"),
+    )
+
+
+def topic_prevalence_by_band(assigned: DataFrame, bands: DataFrame, k: int) -> DataFrame:
+    """Zero-filled share of each topic among the reviews of each quality band.
+
+    ``bands`` is ``(review_id, quality_band)``.
+    """
+    counts = assigned.join(bands, "review_id").groupBy("quality_band", "topic_id").agg(F.count(F.lit(1)).alias("reviews"))
+    totals = counts.groupBy("quality_band").agg(F.sum("reviews").alias("band_reviews"))
+    grid = totals.withColumn("topic_id", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    reviews = F.coalesce("reviews", F.lit(0)).cast("bigint")
+    return grid.join(counts, ["quality_band", "topic_id"], "left").select(
+        "quality_band", "topic_id", reviews.alias("reviews"), "band_reviews", (reviews / F.col("band_reviews")).alias("share")
+    )
+
+
+def topic_examples(assigned: DataFrame, texts: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` reviews in which each topic weighs most; equal texts count once, by smallest id."""
+    first = texts.groupBy(F.md5(F.coalesce("text", F.lit(""))).alias("_text")).agg(F.min("review_id").alias("review_id"))
+    w = Window.partitionBy("topic_id").orderBy(F.col("weight").desc(), "review_id")
+    ranked = assigned.join(first.select("review_id"), "review_id").withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= n).join(texts, "review_id").select(
+        "topic_id", "rank", "review_id", "asin", "text", "weight"
+    )
+
+
+def complaint_trends(reviews: DataFrame, lexicon: DataFrame, min_reviews: int = 200) -> DataFrame:
+    """Share of each product's bad reviews that mention each complaint category, by review year.
+
+    ``reviews`` is ``(review_id, asin, overall, year, text)``. Years without a
+    bad review are skipped; ``previous_share`` is that of the latest year before.
+    """
+    busy = reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_reviews).select("asin")
+    bad = reviews.where(F.coalesce(F.col("overall") <= 2, F.lit(False))).join(busy, "asin", "left_semi")
+    keywords = lexicon.where(F.col("kind") == "topic").select(F.lower("keyword").alias("word"), F.col("label").alias("category"))
+    words = bad.select("review_id", "asin", "year", F.explode(F.array_distinct(word_tokens("text"))).alias("word"))
+    hits = words.join(keywords, "word").select("review_id", "asin", "year", "category").distinct()
+    mentions = hits.groupBy("asin", "year", "category").agg(F.count(F.lit(1)).alias("mentions"))
+    years = bad.groupBy("asin", "year").agg(F.count(F.lit(1)).alias("bad_reviews"))
+    grid = years.crossJoin(F.broadcast(keywords.select("category").distinct()))  # a handful of categories
+    counted = F.coalesce("mentions", F.lit(0)).cast("bigint")
+    shares = grid.join(mentions, ["asin", "year", "category"], "left").select(
+        "asin", "year", "category", "bad_reviews", counted.alias("mentions"), (counted / F.col("bad_reviews")).alias("share")
+    )
+    return shares.withColumn("previous_share", F.lag("share").over(Window.partitionBy("asin", "category").orderBy("year")))
+
+
+def dominant_topics(spark: SparkSession, assigned: DataFrame, k: int) -> DataFrame:
+    """Share of documents assigned to each topic."""
     counts = assigned.groupBy("topic_id").agg(F.count(F.lit(1)).alias("reviews"))
     topics = spark.range(k).select(F.col("id").cast("int").alias("topic_id"))
     filled = topics.join(counts, "topic_id", "left").select(

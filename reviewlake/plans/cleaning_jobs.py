@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import sources
+from reviewlake.functions import with_record_ids
 from reviewlake.operators import cleaning, quality
 from reviewlake.plans.tables import ReviewTables
 from reviewlake.session import output_folder
@@ -99,3 +100,10 @@ def product_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rating_distribution(ReviewTables(spark, data_dir).analysed)
+
+
+def identify_dump_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable id for every line of a dump without ids, and how often its record occurs."""
+    raw = ReviewTables(spark, data_dir).raw
+    named = with_record_ids(raw, ignore=("review_id", "src_file", "landed_at"))
+    return named.select("review_id", "dump_id", "copies")

@@ -70,6 +70,16 @@ def negative_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return brands.negative_leaderboard(features.enrich_reviews(t.features, t.metadata))
 
 
+def sentiment_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ReviewTables(spark, data_dir)
+    return brands.sentiment_leaderboard(features.enrich_reviews(t.features, t.metadata))
+
+
+def brand_verified_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ReviewTables(spark, data_dir)
+    return brands.brand_verified_gap(features.enrich_reviews(t.features, t.metadata))
+
+
 def browse_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.browse_products(ReviewTables(spark, data_dir).quality)
 

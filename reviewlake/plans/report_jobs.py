@@ -55,23 +55,21 @@ def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.band_counts(t.quality),
         ranked,
         topics.topic_diversity(t.lda_terms, t.nmf_terms),
-        stats.capped_length_summary(t.features),
+        profile.feature_summary_by_bad_flag(t.features).withColumnRenamed("avg_word_len", "mean"),
         profile.verified_gap(t.features),
         stats.rating_correlation(t.quality),
-        topics.dominant_topics(spark, t.lda_model, t.corpus_vectors, TOPICS),
+        topics.dominant_topics(spark, t.assigned_topics, TOPICS),
         t.lda_terms,
         reach,
     )
 
 
-def embedding_topics(spark: SparkSession, data_dir: str, min_topic_size: int = 100, docs_per_cluster: int = 200) -> DataFrame:
-    """Topics of embedded complaints with their size and distinctive terms."""
+def embedding_topics(spark: SparkSession, data_dir: str, topics: int = 20, min_topic_size: int = 100) -> DataFrame:
+    """Up to ``topics`` topics of embedded complaints with their size and distinctive terms."""
     t = TextTables(spark, data_dir)
     docs = t.keep(t.corpus.join(embeddings.usable_vectors(t.vectors), "review_id"))
-    n = docs.count()
-    if n == 0:
+    if docs.isEmpty():
         return spark.createDataFrame([], "topic_id int, reviews bigint, percentage double, terms array<string>")
-    k = max(2, min(50, n // docs_per_cluster))
-    assigned = embeddings.cluster_topics(docs, k, min_topic_size=min_topic_size)
+    assigned = embeddings.cluster_topics(docs, topics, min_topic_size=min_topic_size)
     doc_terms = terms.extract_terms(docs, t.english, ngrams=1)
     return embeddings.topic_descriptions(assigned, doc_terms)

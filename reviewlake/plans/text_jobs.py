@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlake.operators import terms, topics
+from reviewlake import sources
+from reviewlake.operators import features, terms, topics
 from reviewlake.plans.tables import ReviewTables
+from reviewlake.session import kept_models, latest_version, new_version
 
 # Vectoriser settings per use: (min_df, max_df fraction, n-grams).
 LIFT_VOCAB = (10, 0.8, 2)
@@ -82,14 +85,37 @@ class TextTables(ReviewTables):
         return self.keep(topics.lda_vectors(docs.select("review_id", "tokens"), self.topic_vocab_list))
 
     @cached_property
-    def lda_model(self):
+    def lda_folder(self) -> str:
+        return kept_models(self.spark, "complaint-lda", sources.table_path(self.data_dir, "raw_reviews"))
+
+    def fit_lda(self) -> None:
+        """Fit the topic model and keep it, its vocabulary last, for later jobs."""
         if not self.topic_vocab_list:
             raise ValueError("the complaint corpus has no vocabulary term")
-        return topics.fit_lda(self.corpus_vectors, k=TOPICS)
+        self.lda_model = topics.fit_lda(self.corpus_vectors, k=TOPICS)
+        version = new_version(self.lda_folder)
+        self.lda_model.write().save(f"{version}/model")
+        self.topic_vocabulary.write.parquet(f"{version}/vocabulary")
+
+    @cached_property
+    def lda_model(self):
+        """The kept topic model; it is fitted only if there is none for the present data."""
+        version = latest_version(self.spark, self.lda_folder, "vocabulary")
+        if version is None:
+            self.fit_lda()
+            return self.__dict__["lda_model"]
+        self.topic_vocab_list = topics.vocabulary_list(self.spark.read.parquet(f"{version}/vocabulary"))
+        return LocalLDAModel.load(f"{version}/model")
+
+    @cached_property
+    def assigned_topics(self) -> DataFrame:
+        model = self.lda_model  # sets the vocabulary that the vectors need
+        return topics.assigned_topics(model, self.corpus_vectors)
 
     @cached_property
     def lda_terms(self) -> DataFrame:
-        return topics.lda_topic_terms(self.spark, self.lda_model, self.topic_vocab_list, TOPIC_WORDS)
+        model = self.lda_model
+        return topics.lda_topic_terms(self.spark, model, self.topic_vocab_list, TOPIC_WORDS)
 
     @cached_property
     def nmf_model(self) -> topics.CorpusNMF:
@@ -163,11 +189,10 @@ def product_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.product_complaint_terms(t.analysed, t.all_stop_words)
 
 
-def lda_complaint_topics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """LDA topics of the complaint corpus; the fitted model is saved when a path is given."""
+def lda_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit LDA topics of the complaint corpus; the model is kept for the jobs that assign reviews to topics."""
     t = TextTables(spark, data_dir)
-    if model_path:
-        t.lda_model.write().overwrite().save(model_path)
+    t.fit_lda()
     return t.lda_terms
 
 
@@ -187,7 +212,28 @@ def topic_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_topic_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     t = TextTables(spark, data_dir)
-    return topics.dominant_topics(spark, t.lda_model, t.corpus_vectors, TOPICS)
+    return topics.dominant_topics(spark, t.assigned_topics, TOPICS)
+
+
+def topic_prevalence_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buyers of good and of bad products complain about."""
+    t = TextTables(spark, data_dir)
+    bands = t.features.select("review_id", "asin").join(t.quality.select("asin", "quality_band"), "asin")
+    return topics.topic_prevalence_by_band(t.assigned_topics, bands.select("review_id", "quality_band"), TOPICS)
+
+
+def topic_examples(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The most typical complaints of each topic, for a person who names the topics."""
+    t = TextTables(spark, data_dir)
+    return topics.topic_examples(t.assigned_topics, t.corpus.select("review_id", "asin", "text"), n)
+
+
+def complaint_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint categories of each busy product from year to year."""
+    t = ReviewTables(spark, data_dir)
+    dates = t.raw.select("review_id", F.year(F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))).alias("year"))
+    texts = features.review_features(t.cleaned).select("review_id", "asin", "overall", "text").join(dates, "review_id")
+    return topics.complaint_trends(texts, t.lexicon)
 
 
 def product_topics(spark: SparkSession, data_dir: str) -> DataFrame:

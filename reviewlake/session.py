@@ -42,6 +42,48 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/outputs/{name}-{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    files, at = _file_system(spark, path)
+    return files.exists(at)
+
+
+def kept_models(spark: SparkSession, name: str, table: str) -> str:
+    """The shared folder for models of one kind fitted to the present state of a table.
+
+    A table that is replaced or grows gets another folder, so a model is never
+    used for data that it was not fitted to.
+    """
+    import hashlib
+
+    ensure_checkpoint_dir(spark)
+    files, at = _file_system(spark, table)
+    state = f"{at}|{files.getFileStatus(at).getModificationTime()}|{files.getContentSummary(at).getLength()}"
+    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    return f"{base.rstrip('/')}/models/{name}-{hashlib.md5(state.encode()).hexdigest()}"
+
+
+def latest_version(spark: SparkSession, folder: str, last_part: str) -> str | None:
+    """The newest complete version below ``folder``; ``last_part`` is what a fit writes last."""
+    if not path_exists(spark, folder):
+        return None
+    files, at = _file_system(spark, folder)
+    versions = sorted((str(s.getPath()) for s in files.listStatus(at)), reverse=True)
+    return next((v for v in versions if path_exists(spark, f"{v}/{last_part}/_SUCCESS")), None)
+
+
+def new_version(folder: str) -> str:
+    """A fresh folder for another version; earlier ones stay for jobs that read them."""
+    import time
+
+    return f"{folder}/{time.time_ns():020d}"
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlake.functions import with_record_ids
+
 CLEAN_REVIEW_SCHEMA = T.StructType(
     [
         T.StructField("review_id", T.LongType()),
@@ -76,12 +78,8 @@ def read_review_json(spark: SparkSession, path: str, schema: T.StructType | None
     rows = spark.read.schema(schema or RAW_REVIEW_SCHEMA).option("mode", "FAILFAST").json(path)
     if "review_id" not in rows.columns:
         return rows
-    content = F.xxhash64(*[c for c in rows.columns if c != "review_id"])
-    copy = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
-    numbered = rows.withColumn("_content", content).withColumn("_copy", copy)
-    return numbered.select(
-        *[F.coalesce(c, F.xxhash64("_content", "_copy")).alias(c) if c == "review_id" else c for c in rows.columns]
-    )
+    named = with_record_ids(rows, ignore=("review_id", "src_file", "landed_at"))
+    return named.withColumn("review_id", F.coalesce("review_id", "dump_id")).select(*rows.columns)
 
 
 def read_catalog_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -24,13 +24,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.functions import digest_key
 from reviewlake.operators.cleaning import REVIEW_COLUMNS, clean_reviews, dedupe_catalog
+from reviewlake.session import path_exists
 from reviewlake.sources.files import CLEAN_REVIEW_SCHEMA
 from reviewlake.streaming.ingest import landed_reviews
 
@@ -56,10 +56,9 @@ def _bucket(col: str = "asin") -> F.Column:
 def _history(spark: SparkSession, path: str, schema: T.StructType, extra: list[T.StructField]) -> DataFrame:
     """All versions under ``path`` with their partition columns (empty when none)."""
     full = T.StructType(schema.fields + extra)
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 _BATCH = T.StructField("batch", T.LongType())
@@ -98,7 +97,7 @@ def _merge_batch(spark: SparkSession, catalog: DataFrame, state: str, min_review
             .join(added, "asin", "left")
             .select("asin", "bucket", (F.coalesce("n", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("n"))
         )
-        new_n.drop("bucket").coalesce(1).write.mode("overwrite").parquet(out("counts"))
+        new_n.drop("bucket").write.mode("overwrite").parquet(out("counts"))
 
         samples = _history(spark, paths["samples"], SAMPLE_SCHEMA, [_BATCH, _BUCKET])
         old_sample = _latest(samples, touched, batch_id)
