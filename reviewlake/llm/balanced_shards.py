@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from reviewlake.llm.running import running_total
 from reviewlake.session import ensure_checkpoint_dir
 
+LARGE_LINK = 1000
+
 
 def pick(values: list[int], at: Column) -> Column:
     """The value of a short constant list at a position."""
@@ -115,9 +117,14 @@ def shard_documents(items: DataFrame, n_shards: int = 16, rounds: int = 6) -> Da
             F.when(at["left"] >= 0, at["left"] - span["n"]).otherwise(at["left"]).alias("left"),
         ),
     )
-    placed = ranked.join(spans, "link").select(*items.columns, walk.getField("shard").alias("shard"))
-    # Slots follow the link, so a shard that is over its share gives up whole links.
-    placed = placed.withColumn("by_link", F.xxhash64("link")).checkpoint()
+    members = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["n"])
+    # Slots follow the link, so a shard that is over its share gives up whole
+    # links. Only large links may be cut, and their rows spread over all slots,
+    # so that no task has to number one link alone.
+    by_link = F.when(members > LARGE_LINK, F.col("mixed")).otherwise(F.xxhash64("link"))
+    placed = ranked.join(spans, "link").select(
+        *items.columns, walk.getField("shard").alias("shard"), by_link.alias("by_link")
+    ).checkpoint()
     placed = running_total(placed, ["shard"], "by_link", "one", "slot").drop("by_link").checkpoint()
 
     kept = placed.where(F.col("slot") < pick(capacity, F.col("shard")))

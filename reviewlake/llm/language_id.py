@@ -202,17 +202,23 @@ def predict_languages(docs: DataFrame, texts_per_language: int = 300) -> DataFra
     """Predict the language of every text of ``docs(doc_id, held_out, text, lang)``.
 
     The network learns from at most ``texts_per_language`` texts of each
-    ``lang``, the first by a hash of their ids among those not held out;
+    ``lang``, drawn by a hash of their ids among those not held out;
     nothing but the text enters a prediction. Returns doc_id, held_out,
     lang_pred and score (the mean probability of that language). Texts that
     are null or have no letter, and all texts if nothing can be learnt, are
     ``und`` with score 0.
     """
     ship_package(docs.sparkSession)
+    labelled = docs.where(~F.col("held_out") & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # A hash keeps about three times as many texts as are wanted, whatever the
+    # size of the language, before they are put in order.
+    sizes = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))
+    drawn = labelled.join(sizes, F.col("lang") == F.col("_lang")).where(
+        F.pmod(F.xxhash64("doc_id"), F.col("_n")) < 3 * texts_per_language
+    )
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     sample = (
-        docs.where(~F.col("held_out") & F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select("lang", "text", "doc_id", F.row_number().over(first).alias("place"))
+        drawn.select("lang", "text", "doc_id", F.row_number().over(first).alias("place"))
         .where(F.col("place") <= texts_per_language)
         .orderBy("lang", "place")
         .select("lang", "text")
