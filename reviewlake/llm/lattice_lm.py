@@ -97,12 +97,12 @@ class Lattice:
         self.automaton = vocabulary.automaton
         self.spelling = vocabulary.spelling
         self.scores = scores
-        self.single = {piece for piece in vocabulary.pieces if piece and len(piece) == 1}
+        self.single = vocabulary.single
 
     def arcs(self, word: str) -> list[tuple[int, int, float, tuple[int, ...]]]:
         """``(start, end, log probability, pieces)`` by end; characters without a piece are spelled in bytes."""
         scores = self.scores
-        found = [(end + 1 - size, end + 1, scores[piece], (piece,)) for end, (size, piece) in self.automaton.iter(word)]
+        found = [(end + 1 - size, end + 1, scores[piece], (piece,)) for end, (size, piece, _) in self.automaton.iter(word)]
         unknown = [at for at, char in enumerate(word) if char not in self.single]
         if unknown:
             for at in unknown:

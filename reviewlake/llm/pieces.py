@@ -8,8 +8,11 @@ always gives back the exact text.
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,7 +26,7 @@ from reviewlake.llm.words import free_name
 from reviewlake.session import ship_package
 
 MODEL_FILE = "piece_bpe_32k.model"
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 1_000_000
 
 # Pieces hold spaces only at their start and no line feed, so none of them
 # crosses from one of these segments into the next.
@@ -45,10 +48,15 @@ class Vocabulary:
         found = ahocorasick.Automaton()
         for number, piece in enumerate(self.pieces):
             if piece:
-                found.add_word(piece, (len(piece), number))
+                found.add_word(piece, (len(piece), number, self.scores[number]))
         found.make_automaton()
         return found
 
+    @cached_property
+    def single(self) -> set[str]:
+        """The characters that are pieces of their own."""
+        return {piece for piece in self.pieces if piece and len(piece) == 1}
+
     @cached_property
     def decoded(self) -> list[bytes]:
         as_bytes = {piece: bytes([byte]) for byte, piece in enumerate(self.spelling)}
@@ -78,36 +86,36 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 
 def best_pieces(vocabulary: Vocabulary, segment: str) -> list[int]:
     """The pieces of the segmentation with the highest total score."""
-    scores = vocabulary.scores
-    best = [0.0] + [-np.inf] * len(segment)
-    back: list[tuple[int, int | None] | None] = [None] * (len(segment) + 1)
-    done = 0
-
-    def settle(upto: int) -> None:
-        nonlocal done
-        while done < upto:
-            done += 1
-            if back[done] is None:  # no piece ends here: spell the character
-                spelled = segment[done - 1].encode()
-                best[done] = best[done - 1] + sum(scores[vocabulary.spelling[b]] for b in spelled)
-                back[done] = (done - 1, None)
-
-    for end, (size, piece) in vocabulary.automaton.iter(segment):
-        settle(end)
-        total = best[end + 1 - size] + scores[piece]
-        if total > best[end + 1]:
-            best[end + 1] = total
-            back[end + 1] = (end + 1 - size, piece)
-    settle(len(segment))
-    found: list[int] = []
+    if not vocabulary.single.issuperset(segment):
+        return best_pieces_or_bytes(vocabulary, segment)
+    best = [0.0] + [-math.inf] * len(segment)
+    back = [(0, 0)] * (len(segment) + 1)
+    for last, (size, piece, score) in vocabulary.automaton.iter(segment):
+        start = last + 1 - size
+        total = best[start] + score
+        if total > best[last + 1]:
+            best[last + 1] = total
+            back[last + 1] = (start, piece)
+    found = []
     at = len(segment)
     while at:
-        start, piece = back[at]
-        found.extend([piece] if piece is not None else [vocabulary.spelling[b] for b in reversed(segment[start].encode())])
-        at = start
+        at, piece = back[at]
+        found.append(piece)
     return found[::-1]
 
 
+def best_pieces_or_bytes(vocabulary: Vocabulary, segment: str) -> list[int]:
+    """Spell the characters without a piece in bytes, and segment what lies between them.
+
+    No piece holds such a character, so the parts do not depend on each other.
+    """
+    found: list[int] = []
+    for unknown, run in itertools.groupby(segment, lambda char: char not in vocabulary.single):
+        part = "".join(run)
+        found += [vocabulary.spelling[b] for b in part.encode()] if unknown else best_pieces(vocabulary, part)
+    return found
+
+
 # Encoded segments by vocabulary; a Python worker keeps them between its tasks.
 _CACHES: dict[int, dict[str, bytes]] = {}
 
@@ -120,7 +128,7 @@ class SegmentCache(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, segment: str) -> bytes:
-        packed = np.array(best_pieces(self.vocabulary, segment), np.int32).tobytes()
+        packed = array("i", best_pieces(self.vocabulary, segment)).tobytes()
         if len(self) >= CACHE_ENTRIES:
             self.clear()
         if len(segment) <= 64:
