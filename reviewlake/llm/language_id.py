@@ -213,7 +213,8 @@ def predict_languages(docs: DataFrame, texts_per_language: int = 300) -> DataFra
     # A hash keeps about three times as many texts as are wanted, whatever the
     # size of the language, before they are put in order.
     sizes = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))
-    drawn = labelled.join(sizes, F.col("lang") == F.col("_lang")).where(
+    # One row for each language, which the network has to know anyway.
+    drawn = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).where(
         F.pmod(F.xxhash64("doc_id"), F.col("_n")) < 3 * texts_per_language
     )
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
