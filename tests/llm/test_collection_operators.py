@@ -29,6 +29,22 @@ def test_shards_are_even_and_keep_links_together(spark, odd_docs, no_docs):
     assert balanced_shards.shard_documents(no_docs.select("doc_id", F.md5("text").alias("link"))).count() == 0
 
 
+def test_links_larger_than_a_shard_take_as_few_shards_as_they_can(spark):
+    # A third of all rows in one link, a link of most of a shard, and no row without a neighbour.
+    link = F.expr("CASE WHEN id < 1600 THEN 'third' WHEN id < 1850 THEN 'wide' ELSE concat('pair ', id div 2) END")
+    placed = balanced_shards.shard_documents(spark.range(4800).select("id", link.alias("link"))).checkpoint()
+    assert {r["count"] for r in placed.groupBy("shard").count().collect()} == {300}
+    shards = {r.link: r.n for r in placed.groupBy("link").agg(F.count_distinct("shard").alias("n")).collect()}
+    assert (shards["third"], shards["wide"]) == (6, 1)
+
+
+def test_quotas_fill_a_shard_to_its_last_place():
+    wanted = {(0, 3): 5, (1, 3): 5, (2, 3): 5, (3, 0): 1}
+    admitted = balanced_shards.quotas(wanted, [0, 0, 0, 7])
+    assert sum(admitted[a * 4 + 3] for a in range(4)) == 7 + 1
+    assert all(admitted[a * 4 + b] <= wanted.get((a, b), 0) for a in range(4) for b in range(4))
+
+
 def test_targets_share_out_what_capped_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 90), ("z", 0)], "source string, source_size long")
     got = {r.source: r.target for r in fair_mix.source_targets(sizes).collect()}
