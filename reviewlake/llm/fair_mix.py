@@ -106,17 +106,20 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = 3) ->
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = 3) -> DataFrame:
     """The documents of the mix with their columns unchanged, one row for each copy taken.
 
-    Documents without words take nothing from the budget and are left out.
-    Rows that agree in id and text are each taken as often as the first of them.
+    The copies are sorted by finish time, so every stretch of the output holds
+    the sources in proportion to their targets. Documents without words take
+    nothing from the budget and are left out. Rows that agree in id and text
+    are each taken as often, and as early, as the first of them.
     """
-    number, id_name, hash_name = (free_name(docs, n) for n in ("copies", "mixed_id", "text_hash"))
+    number, id_name, hash_name, time = (free_name(docs, n) for n in ("copies", "mixed_id", "text_hash", "time"))
+    lap = F.col("source_size") / F.col("target")
     taken = (
         mix(docs, weights, passes)
         .where((F.col("copies") > 0) & (F.col("size") > 0))
         .groupBy(F.col("doc_id").alias(id_name), F.col("text_hash").alias(hash_name))
-        .agg(F.max("copies").alias(number))
+        .agg(F.max("copies").alias(number), F.min(F.struct("finish", lap.alias("lap"))).alias(time))
     )
     same = F.col("doc_id").eqNullSafe(F.col(id_name)) & (F.xxhash64("text") == F.col(hash_name))
-    return docs.join(taken, same).withColumn(
-        number, F.explode(F.sequence(F.lit(1), F.col(number)))
-    ).select(*docs.columns)
+    turns = docs.join(taken, same).withColumn(number, F.explode(F.sequence(F.lit(0), F.col(number) - 1)))
+    finish = F.col(time)["finish"] + F.col(number) * F.col(time)["lap"]
+    return turns.orderBy(finish, hash_name, id_name).select(*docs.columns)

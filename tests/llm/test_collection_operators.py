@@ -68,6 +68,11 @@ def test_mix_takes_near_the_targets(spark, odd_docs, no_docs):
     mixed = fair_mix.mixed_documents(docs.withColumn("Copies", F.lit(1)))
     assert mixed.columns == [*docs.columns, "Copies"]
     assert mixed.count() == sum(row.copies for row in got)
+    queue = {}
+    for row in got:
+        queue[row.doc_id] = [row.finish + turn * row.source_size / row.target for turn in range(row.copies)]
+    times = [queue[row.doc_id].pop(0) for row in mixed.collect()]
+    assert times == pytest.approx(sorted(times)) and not any(queue.values())
     assert fair_mix.mix(odd_docs).count() == odd_docs.count()
     assert fair_mix.mix(no_docs).count() == 0
 
