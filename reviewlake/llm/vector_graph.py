@@ -1,13 +1,16 @@
 """Nearest vectors by inner product over hierarchical small-world graphs.
 
-The distinct vectors are dealt over shards of bounded size. Each shard becomes a
+The distinct vectors are dealt over shards of bounded size, and only vectors of
+similar length share one: beside a very long vector, the differences between
+short ones would be lost to rounding. Each shard becomes a
 navigable small-world graph in layers: every vector is on the ground layer, a
 sixteenth of them on the next, and so on. A layer is a flat array of neighbour
 numbers. A search descends greedily from the top and ends with a beam search on
 the ground; the best of all shards are merged.
 
 An extra coordinate lifts all vectors of a shard to the same length, which makes
-the largest inner product the smallest distance.
+the largest inner product the smallest distance. That length and the length of
+every query are scaled to 1, which changes no order.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.session import ensure_checkpoint_dir, ship_package
@@ -27,7 +30,7 @@ LINKS = 16
 CANDIDATES = 48
 BEAM = 96
 
-INDEX_SCHEMA = "dim int, shard int, vectors array<float>, members array<long>, sizes array<int>, layers array<int>, graph array<int>"
+INDEX_SCHEMA = "dim int, band long, shard int, vectors array<float>, members array<long>, sizes array<int>, layers array<int>, graph array<int>"
 
 
 def nearest(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,12 +104,15 @@ def build_index(key: tuple, shard: pa.Table) -> pa.Table:
         "graph": (graph, pa.int32()),
     }
     rows = {name: pa.array([values], pa.list_(kind)) for name, (values, kind) in columns.items()}
-    return pa.table({"dim": pa.array([dim], pa.int32()), "shard": pa.array([key[1].as_py()], pa.int32()), **rows})
+    names = {"dim": pa.int32(), "band": pa.int64(), "shard": pa.int32()}
+    return pa.table({name: pa.array([value.as_py()], kind) for (name, kind), value in zip(names.items(), key)} | rows)
 
 
 def lift(vectors: np.ndarray) -> np.ndarray:
-    norms = (vectors.astype(np.float64) ** 2).sum(axis=1)
-    return np.c_[vectors, np.sqrt(norms.max() - norms)].astype(np.float32)
+    """The vectors in units of the longest one, with a coordinate that brings each to length 1."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.sqrt((vectors**2).sum(axis=1).max())
+    return np.c_[vectors, np.sqrt(np.maximum(0, 1 - (vectors**2).sum(axis=1)))].astype(np.float32)
 
 
 def beam_search(queries: np.ndarray, vectors: np.ndarray, graphs: list[np.ndarray], beam: int) -> np.ndarray:
@@ -155,7 +161,9 @@ def search_shard(count: int):
         vectors = flat["vectors"].reshape(-1, dim)
         cuts = np.cumsum(flat["layers"][:-1] * 2 * LINKS)
         graphs = [g.reshape(-1, 2 * LINKS) for g in np.split(flat["graph"], cuts)]
-        lifted = np.c_[queries, np.zeros(len(queries), np.float32)]
+        wide = queries.astype(np.float64)
+        directions = wide / np.sqrt((wide**2).sum(axis=1, keepdims=True))
+        lifted = np.c_[directions, np.zeros(len(queries))].astype(np.float32)
         found = beam_search(lifted, lift(vectors), graphs, max(BEAM, 2 * count))
 
         query, place = np.nonzero(found >= 0)
@@ -181,6 +189,12 @@ def usable(vectors: DataFrame) -> DataFrame:
     return kept.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"), F.size("embedding").alias("dim"))
 
 
+def length_band() -> Column:
+    """A number shared by embeddings whose lengths differ by less than 16 times; lengths near 1 have 0."""
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    return F.coalesce(F.floor(F.log2(square) / 8 + 0.5), F.lit(0).cast("long"))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` rows of ``vectors`` with the largest inner product with each query.
 
@@ -198,9 +212,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
         usable(vectors).withColumn("place", place).where(F.col("place") <= count + 1)
         .groupBy("dim", "embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")).checkpoint()
     )
-    shards = max(1, math.ceil(distinct.count() / SHARD_ROWS))
-    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
-    index = dealt.groupBy("dim", "shard").applyInArrow(build_index, INDEX_SCHEMA).checkpoint()
+    banded = distinct.withColumn("band", length_band())
+    # One row for each number of dimensions and band of lengths, of which single precision has under 80.
+    bands = banded.groupBy("dim", "band").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards")).checkpoint()
+    dealt = banded.join(F.broadcast(bands), ["dim", "band"]).withColumn(
+        "shard", F.pmod(F.xxhash64("embedding"), F.col("shards")).cast("int")
+    )
+    index = dealt.select("dim", "band", "shard", "embedding", "ids").groupBy("dim", "band", "shard")
+    index = index.applyInArrow(build_index, INDEX_SCHEMA).checkpoint()
 
     asked = usable(queries).distinct().checkpoint()
     once = asked.groupBy("dim", "embedding").agg(F.min("vec_id").alias("query")).checkpoint()
@@ -209,10 +228,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
         once.groupBy("dim", F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"))
         .agg(F.collect_list(F.struct("query", "embedding")).alias("q"))
         .select("dim", "block", F.col("q.query").alias("query_ids"), F.col("q.embedding").alias("queries"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        .join(F.broadcast(bands), "dim")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     )
-    pairs = grouped.join(index, ["dim", "shard"])
-    found = pairs.groupBy("dim", "shard", "block").applyInArrow(search_shard(count + 1), "query long, vec_id long, score double")
+    pairs = grouped.join(index, ["dim", "band", "shard"])
+    found = pairs.groupBy("dim", "band", "shard", "block").applyInArrow(search_shard(count + 1), "query long, vec_id long, score double")
     nearest_first = [F.col("score").desc(), F.col("vec_id")]
     merged = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(*nearest_first)))
     merged = merged.where(F.col("place") <= count + 1).drop("place").checkpoint()

@@ -101,6 +101,21 @@ def test_neighbours_match_all_products(spark):
     assert vector_graph.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_one_very_long_vector_does_not_hide_the_others(spark):
+    points = np.random.default_rng(5).normal(size=(1500, 12)).astype(np.float32)
+    points[7] *= 100_000
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = collections.defaultdict(set)
+    for row in vector_graph.nearest_vectors(table, table.where("vec_id % 20 == 0"), 10).collect():
+        found[row.query_id].add(row.vec_id)
+    hits = 0
+    for query in range(0, 1500, 20):
+        scores = points.astype(float) @ points[query].astype(float)
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10].tolist()) & found[query])
+    assert hits >= 0.95 * 10 * 75
+
+
 def test_network_gradients_match_differences():
     rng = np.random.default_rng(1)
     weights = {name: value.astype(np.float64) for name, value in language_id.new_weights(3, rng).items()}
