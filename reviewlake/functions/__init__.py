@@ -1,6 +1,7 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from reviewlake.functions.keys import digest_key, with_record_ids
+from reviewlake.functions.numbering import numbered
 from reviewlake.functions.numeric import rate, rnd
 from reviewlake.functions.scalars import attach_scalars
 from reviewlake.functions.text import (
@@ -23,6 +24,7 @@ __all__ = [
     "more_words_than",
     "digest_key",
     "with_record_ids",
+    "numbered",
     "rate",
     "rnd",
     "strip_ws",
