@@ -6,7 +6,7 @@ Each takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import (
@@ -14,14 +14,18 @@ from reviewlake.llm import (
     fair_mix,
     language_id,
     lattice_lm,
+    merkle_manifest,
+    personal_data,
     pieces,
     quality_rules,
     simhash_groups,
     site_quality,
     substring_dedup,
     vector_graph,
+    whitening,
 )
-from reviewlake.llm.words import words
+from reviewlake.llm.words import lower_ascii, stored, words
+from reviewlake.session import ensure_checkpoint_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -104,3 +108,73 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is good and not toxic, by its text, its source and the source's part in its language."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     return site_quality.judge_documents(docs, labels, ["source", "lang"])
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Every usable embedding on the directions of largest variance, one row for each direction.
+
+    Entries are first put on a grid of 1/1024 and shifted to positive whole
+    numbers, so that sums and deviations are exact; they are cut off at 2^52.
+    Vectors that are null, empty, hold null or non-finite entries or have
+    another length than most take no part. A deviation beyond a long is null.
+    """
+    ensure_checkpoint_dir(spark)
+    vector, limit = F.col("embedding").cast("array<double>"), F.lit(2.0**52)
+    finite = F.forall(vector, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    grid = F.transform(vector, lambda c: F.floor(F.greatest(F.least(c * 1024, limit), -limit)) + 100_000)
+    vectors = stored(read(spark, data_dir, "embeddings").where(finite).select("vec_id", grid.alias("x")), "grid-vectors")
+    usual = vectors.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    vectors = vectors.where(F.size("x") == (usual["size"] if usual else 0))
+
+    fit = whitening.fit_whitening(vectors, "x", components)
+    if fit is None or not len(fit.variances):
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    apart = F.zip_with("x", F.lit(list(fit.total)), lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(fit.rows)), total))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda found, d: F.try_add(found, F.try_multiply(d, d)))
+    shares = F.lit((fit.variances / fit.trace).tolist())
+    error = whitening.identity_error(vectors, "x", fit)
+    rows = whitening.whiten(vectors.withColumn("deviation", deviation), "x", fit)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"), "deviation", "whitened",
+        shares[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, tried on every third one with its capitals lowered.
+
+    Each document is proved up to the root with the digest of its row as it is
+    found, so the lowered ones that had capitals fail.
+    """
+    docs = read(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    found = merkle_manifest.row_digest(*fields, lower_ascii(F.col("text")))
+    leaf = merkle_manifest.row_digest(*fields, F.col("text"))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, found).otherwise(leaf).alias("found"))
+    return merkle_manifest.check_rows(merkle_manifest.build_manifest(leaves, "lang", "doc_id"), "found", "doc_id")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, by strict patterns and by what their contexts reveal.
+
+    Spans are written ``kind:start:end`` in order of their start. Null and
+    clean texts have none.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text_key"))
+    rank = F.array_position(F.lit(personal_data.KINDS), F.col("kind"))
+    span = F.struct("start", rank.alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("span"))
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents")).groupBy("text_key").agg(
+        *[F.count_if(F.col("strict") & (F.col("kind") == kind)).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        listed(F.collect_list(F.when(F.col("strict"), span))).alias("base"),
+        listed(F.collect_list(span)).alias("spans"),
+    )
+    return docs.join(found, "text_key", "left").select(
+        "doc_id", *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"),
+    )
+
+
+def listed(spans: Column) -> Column:
+    return F.array_join(F.transform(F.sort_array(spans), lambda s: s["span"]), ",")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.session import output_folder
+from reviewlake.session import stored
+
+__all__ = ["BLANKS", "free_name", "lower_ascii", "row_key", "stored", "words"]
 
 BLANKS = " \t\n\x0b\f\r"
 """ASCII white space; everything between two runs of it is a word."""
@@ -39,14 +41,3 @@ def free_name(df: DataFrame, name: str) -> str:
 def row_key() -> Column:
     """A 128-bit name of a document row; rows equal in doc_id and text share it."""
     return F.md5(F.concat_ws("\x00", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("\x01"))))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder as Parquet and read again.
-
-    It cuts the lineage like a checkpoint, but compressed and by column, which
-    suits tables about as large as the texts.
-    """
-    folder = output_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
