@@ -6,7 +6,7 @@ the branches' last nodes are joined in the same way up to the root.
 
 The built levels are stored as node rows that name their parent. To prove that
 a row belongs to the dataset, a recursive query starts at its leaf and climbs:
-each step finds the node above, appends the siblings and folds the digest.
+each step finds the node above, adds the siblings to the proof and folds the digest.
 
 Leaves meet on the node above them, and near the root that is one node for all.
 Nodes above 32,768 leaves are therefore stored once for each 32,768 leaves
@@ -150,36 +150,38 @@ def parent(level: Column, number: Column) -> Column:
 
 
 CLIMB = """
-WITH RECURSIVE climb (row, leaf, branch, level, parent, place, folded, siblings) AS (
-  SELECT row, leaf, branch, level, parent, place, unhex(claim), X'' FROM {claims}
+WITH RECURSIVE climb (branch, position, level, parent, place, folded, siblings) AS (
+  SELECT branch, position, 0, parent, place, unhex(claim), X'' FROM {claims}
   UNION ALL
-  SELECT c.row, c.leaf, c.branch, n.level, n.parent, n.place,
+  SELECT c.branch, c.position, n.level, n.parent, n.place,
     unhex(sha2(lower(hex(concat(substr(n.children, 1, 32 * c.place), c.folded, substr(n.children, 32 * c.place + 33)))), 256)),
-    concat(c.siblings, substr(n.children, 1, 32 * c.place), substr(n.children, 32 * c.place + 33))
+    concat(substr(n.children, 1, 32 * c.place), substr(n.children, 32 * c.place + 33))
   FROM climb c JOIN {nodes} n ON n.branch = c.branch AND n.level = c.level + 1 AND n.number = c.parent
 )
-SELECT row, branch, lower(hex(leaf)) AS leaf, lower(hex(folded)) AS folded_root, sha2(lower(hex(siblings)), 256) AS proof_sha256
-FROM climb JOIN {tops} USING (branch) WHERE level = top LIMIT ALL
+SELECT branch, position, level, folded, siblings FROM climb LIMIT ALL
 """
 
 
 def check_rows(manifest: Manifest, claim: str, *kept: str) -> DataFrame:
     """Fold the digest that each leaf's row has now up to the root.
 
-    ``claim`` names the column with the digest of the row as it is found. Returns ``kept``, leaf,
-    subroot, root, folded_root, proof_sha256 (the digest of all siblings on the
-    way) and verified, which is false wherever the row has changed.
+    ``claim`` names the column with the digest of the row as it is found. Returns
+    ``kept``, leaf, subroot, root, folded_root, proof_sha256 (the digest of all
+    siblings on the way) and verified, which is false wherever the row has
+    changed. Each step of the climb is a row of its own, so that no step has to
+    carry the siblings of those before it.
     """
-    spark = manifest.leaves.sparkSession
-    number = F.col("position")
+    number, leaf = F.col("position"), F.lit(0)
     claims = manifest.leaves.select(
-        F.struct(*[F.col("row")[k].alias(k) for k in kept]).alias("row"), F.unhex("leaf").alias("leaf"), "branch", F.lit(0).alias("level"),
-        parent(F.lit(0), number).alias("parent"), place(F.lit(0), number).alias("place"), F.col("row")[claim].alias("claim"),
+        "branch", "position", parent(leaf, number).alias("parent"), place(leaf, number).alias("place"), F.col("row")[claim].alias("claim")
     )
-    above = height(F.lit(manifest.branches.count()))
-    tops = manifest.branches.select("branch", (height(F.col("branch_leaves")) + above).alias("top"))
-    climbed = spark.sql(CLIMB, claims=claims, nodes=manifest.nodes, tops=tops)
-    return climbed.join(manifest.branches.select("branch", "subroot"), "branch").select(
-        *[F.col("row")[k].alias(k) for k in kept], "leaf", "subroot",
-        F.lit(manifest.root).alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == manifest.root).alias("verified"),
+    steps = manifest.leaves.sparkSession.sql(CLIMB, claims=claims, nodes=manifest.nodes)
+    siblings = F.transform(F.sort_array(F.collect_list(F.struct("level", "siblings"))), lambda step: F.lower(F.hex(step["siblings"])))
+    proofs = steps.groupBy("branch", "position").agg(
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), F.lower(F.hex(F.max_by("folded", "level"))).alias("folded_root")
+    )
+    proved = manifest.leaves.drop("branch_leaves").join(proofs, ["branch", "position"])
+    return proved.join(manifest.branches.select("branch", "subroot"), "branch").select(
+        *[F.col("row")[k].alias(k) for k in kept], "leaf", "subroot", F.lit(manifest.root).alias("root"),
+        "proof_sha256", "folded_root", (F.col("folded_root") == manifest.root).alias("verified"),
     )
