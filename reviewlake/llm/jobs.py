@@ -152,7 +152,7 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
     found = merkle_manifest.row_digest(*fields, lower_ascii(F.col("text")))
     leaf = merkle_manifest.row_digest(*fields, F.col("text"))
-    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, found).otherwise(leaf).alias("found"))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, found).alias("found"))
     return merkle_manifest.check_rows(merkle_manifest.build_manifest(leaves, "lang", "doc_id"), "found", "doc_id")
 
 

@@ -32,7 +32,7 @@ SHARED_LEVELS = 5
 class Manifest:
     """A built tree.
 
-    ``leaves`` holds the given rows as ``row``, with their digest ``leaf``,
+    ``leaves`` holds the given rows as ``row``, with their raw digest ``leaf``,
     ``branch`` (its number), ``position`` and ``branch_leaves``; ``nodes`` the parents of every level; ``branches``
     one row for each branch with its ``subroot``; ``root`` the digest of all,
     null for an empty dataset.
@@ -88,8 +88,10 @@ def build_manifest(leaves: DataFrame, branch: str, key: str) -> Manifest:
     first, and by digest where keys repeat. An empty table gives no nodes.
     """
     ensure_checkpoint_dir(leaves.sparkSession)
-    rows = leaves.select(F.struct("*").alias("row"), F.col(branch).alias("name"), F.col(key).alias("key"), "leaf")
-    placed = numbered(rows, ["key", "leaf"], "position", within=("name",))
+    others = F.struct(*[c for c in leaves.columns if c != "leaf"])
+    rows = leaves.select(others.alias("row"), F.col(branch).alias("name"), F.col(key).alias("key"), F.unhex("leaf").alias("leaf"))
+    # Storing the digests first keeps the sampling of ranges from reading the texts once more.
+    placed = numbered(stored(rows, "leaves"), ["key", "leaf"], "position", within=("name",))
     counted = placed.groupBy("name").agg(F.count("*").alias("branch_leaves"))
     order = Window.orderBy(F.col("name").asc_nulls_first())
     named = counted.select(F.col("name").alias("of"), "branch_leaves", (F.row_number().over(order) - 1).alias("branch"))
@@ -98,7 +100,8 @@ def build_manifest(leaves: DataFrame, branch: str, key: str) -> Manifest:
     placed = stored(placed, "placed-leaves")
 
     columns = ["branch", "branch_leaves", "number", "digest"]
-    levels = built_levels(placed.withColumnsRenamed({"position": "number", "leaf": "digest"}).select(columns), "level")
+    digests = placed.select("branch", "branch_leaves", F.col("position").alias("number"), F.lower(F.hex("leaf")).alias("digest"))
+    levels = built_levels(digests, "level")
     tops = [df.where(height(F.col("branch_leaves")) == k) for k, df in enumerate(levels)]
     subroots = tops[0].select(columns)
     for df in tops[1:]:
@@ -151,37 +154,42 @@ def parent(level: Column, number: Column) -> Column:
 
 CLIMB = """
 WITH RECURSIVE climb (branch, position, level, parent, place, folded, siblings) AS (
-  SELECT branch, position, 0, parent, place, unhex(claim), X'' FROM {claims}
+  SELECT branch, position, 0, parent, place, claim, X'' FROM {claims}
   UNION ALL
   SELECT c.branch, c.position, n.level, n.parent, n.place,
     unhex(sha2(lower(hex(concat(substr(n.children, 1, 32 * c.place), c.folded, substr(n.children, 32 * c.place + 33)))), 256)),
     concat(substr(n.children, 1, 32 * c.place), substr(n.children, 32 * c.place + 33))
   FROM climb c JOIN {nodes} n ON n.branch = c.branch AND n.level = c.level + 1 AND n.number = c.parent
 )
-SELECT branch, position, level, folded, siblings FROM climb LIMIT ALL
+SELECT branch, position, level, IF(level = top, folded, NULL) AS folded, siblings
+FROM climb JOIN {tops} USING (branch) WHERE level > 0 OR top = 0 LIMIT ALL
 """
 
 
 def check_rows(manifest: Manifest, claim: str, *kept: str) -> DataFrame:
     """Fold the digest that each leaf's row has now up to the root.
 
-    ``claim`` names the column with the digest of the row as it is found. Returns
+    ``claim`` names the column with the digest of the row as it is found, null
+    for the digest at the time of building. Returns
     ``kept``, leaf, subroot, root, folded_root, proof_sha256 (the digest of all
     siblings on the way) and verified, which is false wherever the row has
     changed. Each step of the climb is a row of its own, so that no step has to
     carry the siblings of those before it.
     """
     number, leaf = F.col("position"), F.lit(0)
+    found = F.coalesce(F.unhex(F.col("row")[claim]), "leaf")
     claims = manifest.leaves.select(
-        "branch", "position", parent(leaf, number).alias("parent"), place(leaf, number).alias("place"), F.col("row")[claim].alias("claim")
+        "branch", "position", parent(leaf, number).alias("parent"), place(leaf, number).alias("place"), found.alias("claim")
     )
-    steps = manifest.leaves.sparkSession.sql(CLIMB, claims=claims, nodes=manifest.nodes)
+    above = height(F.lit(manifest.branches.count()))
+    tops = manifest.branches.select("branch", (height(F.col("branch_leaves")) + above).alias("top"))
+    steps = manifest.leaves.sparkSession.sql(CLIMB, claims=claims, nodes=manifest.nodes, tops=tops)
     siblings = F.transform(F.sort_array(F.collect_list(F.struct("level", "siblings"))), lambda step: F.lower(F.hex(step["siblings"])))
     proofs = steps.groupBy("branch", "position").agg(
-        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), F.lower(F.hex(F.max_by("folded", "level"))).alias("folded_root")
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), F.lower(F.hex(F.max("folded"))).alias("folded_root")
     )
     proved = manifest.leaves.drop("branch_leaves").join(proofs, ["branch", "position"])
     return proved.join(manifest.branches.select("branch", "subroot"), "branch").select(
-        *[F.col("row")[k].alias(k) for k in kept], "leaf", "subroot", F.lit(manifest.root).alias("root"),
+        *[F.col("row")[k].alias(k) for k in kept], F.lower(F.hex("leaf")).alias("leaf"), "subroot", F.lit(manifest.root).alias("root"),
         "proof_sha256", "folded_root", (F.col("folded_root") == manifest.root).alias("verified"),
     )

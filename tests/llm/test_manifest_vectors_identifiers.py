@@ -30,7 +30,7 @@ def climb(nodes: list[str], at: int) -> tuple[str, list[str]]:
 @pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 9, None: 65, "b": 8, "c": 1}, {f"l{i:02}": i + 1 for i in range(11)}])
 def test_manifest_proves_unchanged_rows_only(spark, monkeypatch, sizes):
     monkeypatch.setattr(merkle_manifest, "SHARED_LEVELS", 1)
-    rows = [(i, lang, digest(f"{lang}{i}"), digest(f"{lang}{i}" + "!" * (i % 3 == 0)), 7) for lang, n in sizes.items() for i in range(n)]
+    rows = [(i, lang, digest(f"{lang}{i}"), None if i % 3 else digest(f"{lang}{i}!"), 7) for lang, n in sizes.items() for i in range(n)]
     leaves = spark.createDataFrame(rows[::-1], "id long, lang string, leaf string, now string, branch int")
     manifest = merkle_manifest.build_manifest(leaves, "lang", "id")
     found = {(r.lang, r.id): r for r in merkle_manifest.check_rows(manifest, "now", "id", "lang", "branch").collect()}
@@ -54,11 +54,11 @@ def test_row_digest_tells_null_from_empty_and_counts_bytes(spark):
 
 
 def test_manifest_of_no_rows_and_of_repeated_keys(spark):
-    leaves = spark.createDataFrame([], "id long, lang string, leaf string")
+    leaves = spark.createDataFrame([], "id long, lang string, leaf string, now string")
     manifest = merkle_manifest.build_manifest(leaves, "lang", "id")
-    assert manifest.root is None and merkle_manifest.check_rows(manifest, "leaf", "id").count() == 0
-    leaves = spark.createDataFrame([(None, None, digest(str(i % 5))) for i in range(10)], "id long, lang string, leaf string")
-    checked = merkle_manifest.check_rows(merkle_manifest.build_manifest(leaves, "lang", "id"), "leaf", "id")
+    assert manifest.root is None and merkle_manifest.check_rows(manifest, "now", "id").count() == 0
+    leaves = spark.createDataFrame([(None, None, digest(str(i % 5)), None) for i in range(10)], leaves.schema)
+    checked = merkle_manifest.check_rows(merkle_manifest.build_manifest(leaves, "lang", "id"), "now", "id")
     assert [r.verified for r in checked.collect()] == [True] * 10
 
 
