@@ -95,7 +95,7 @@ def build_manifest(leaves: DataFrame, branch: str, key: str) -> Manifest:
     counted = placed.groupBy("name").agg(F.count("*").alias("branch_leaves"))
     order = Window.orderBy(F.col("name").asc_nulls_first())
     named = counted.select(F.col("name").alias("of"), "branch_leaves", (F.row_number().over(order) - 1).alias("branch"))
-    named = named.checkpoint()
+    named = stored(named, "branches")
     placed = placed.join(named, F.col("name").eqNullSafe(F.col("of"))).select("row", "leaf", "position", "branch", "branch_leaves")
     placed = stored(placed, "placed-leaves")
 
@@ -106,7 +106,7 @@ def build_manifest(leaves: DataFrame, branch: str, key: str) -> Manifest:
     subroots = tops[0].select(columns)
     for df in tops[1:]:
         subroots = subroots.unionByName(df.select(columns))
-    subroots = subroots.checkpoint()
+    subroots = stored(subroots, "subroots")
 
     n_branches = named.count()
     joined = subroots.select(
@@ -125,7 +125,7 @@ def build_manifest(leaves: DataFrame, branch: str, key: str) -> Manifest:
     stacked = subroots.limit(0).select(*columns, F.lit(b"").alias("children"), F.lit(0).alias("level"))
     for df in nodes:
         stacked = stacked.unionByName(df)
-    branches = named.join(subroots.select("branch", F.col("digest").alias("subroot")), "branch")
+    branches = stored(named.join(subroots.select("branch", F.col("digest").alias("subroot")), "branch"), "branch-digests")
     return Manifest(placed, stored(linked(stacked), "nodes"), branches, root["digest"] if root else None)
 
 
@@ -153,16 +153,16 @@ def parent(level: Column, number: Column) -> Column:
 
 
 CLIMB = """
-WITH RECURSIVE climb (branch, position, level, parent, place, folded, siblings) AS (
-  SELECT branch, position, 0, parent, place, claim, X'' FROM {claims}
+WITH RECURSIVE climb (branch, position, top, level, parent, place, folded, siblings) AS (
+  SELECT branch, position, top, 0, parent, place, claim, X'' FROM {claims}
   UNION ALL
-  SELECT c.branch, c.position, n.level, n.parent, n.place,
+  SELECT c.branch, c.position, c.top, n.level, n.parent, n.place,
     unhex(sha2(lower(hex(concat(substr(n.children, 1, 32 * c.place), c.folded, substr(n.children, 32 * c.place + 33)))), 256)),
     concat(substr(n.children, 1, 32 * c.place), substr(n.children, 32 * c.place + 33))
   FROM climb c JOIN {nodes} n ON n.branch = c.branch AND n.level = c.level + 1 AND n.number = c.parent
 )
 SELECT branch, position, level, IF(level = top, folded, NULL) AS folded, siblings
-FROM climb JOIN {tops} USING (branch) WHERE level > 0 OR top = 0 LIMIT ALL
+FROM climb WHERE level > 0 OR top = 0 LIMIT ALL
 """
 
 
@@ -178,12 +178,11 @@ def check_rows(manifest: Manifest, claim: str, *kept: str) -> DataFrame:
     """
     number, leaf = F.col("position"), F.lit(0)
     found = F.coalesce(F.unhex(F.col("row")[claim]), "leaf")
+    top = height(F.col("branch_leaves")) + height(F.lit(manifest.branches.count()))
     claims = manifest.leaves.select(
-        "branch", "position", parent(leaf, number).alias("parent"), place(leaf, number).alias("place"), found.alias("claim")
+        "branch", "position", top.alias("top"), parent(leaf, number).alias("parent"), place(leaf, number).alias("place"), found.alias("claim")
     )
-    above = height(F.lit(manifest.branches.count()))
-    tops = manifest.branches.select("branch", (height(F.col("branch_leaves")) + above).alias("top"))
-    steps = manifest.leaves.sparkSession.sql(CLIMB, claims=claims, nodes=manifest.nodes, tops=tops)
+    steps = manifest.leaves.sparkSession.sql(CLIMB, claims=claims, nodes=manifest.nodes)
     siblings = F.transform(F.sort_array(F.collect_list(F.struct("level", "siblings"))), lambda step: F.lower(F.hex(step["siblings"])))
     proofs = steps.groupBy("branch", "position").agg(
         F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), F.lower(F.hex(F.max("folded"))).alias("folded_root")
