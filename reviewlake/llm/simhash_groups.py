@@ -18,11 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.components import connected_components
-from reviewlake.llm.words import row_key
+from reviewlake.llm.words import free_name, row_key
 from reviewlake.session import ensure_checkpoint_dir, ship_package
 
 SEED = 42
@@ -209,11 +209,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one row left of each near-duplicate group: the one with the smallest doc_id."""
-    from pyspark.sql import Window
+    """``docs`` with one row left of each near-duplicate group: the one with the smallest doc_id.
 
+    Rows without a doc_id come last; of rows equal in doc_id and text any one
+    stays. Null and blank texts form one group.
+    """
+    key, again = free_name(docs, "row_key"), free_name(docs, "again")
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))).getField("row_key")
-    kept = near_duplicates(docs, shingle, distance).groupBy("component").agg(first.alias("_row")).select("_row").checkpoint()
-    keyed = docs.withColumn("_row", row_key()).join(kept, "_row", "left_semi")
-    again = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return keyed.withColumn("_again", again).where("_again = 1").select(*docs.columns)
+    kept = near_duplicates(docs, shingle, distance).groupBy("component").agg(first.alias(key)).select(key).checkpoint()
+    keyed = docs.withColumn(key, row_key()).join(kept, key, "left_semi")
+    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return keyed.withColumn(again, number).where(F.col(again) == 1).select(*docs.columns)

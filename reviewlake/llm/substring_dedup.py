@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.words import stored
+from reviewlake.llm.words import free_name, stored
 from reviewlake.session import ensure_checkpoint_dir, ship_package
 
 WINDOW = 50
 SEED_WORDS = 19
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 200_000
 BLANKS = re.compile("([\x20\x09-\x0d]+)")
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -190,12 +190,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     words keep their white space. Rows with a null doc_id have no order, so
     they neither lose words nor take them from others; rows with the same
     doc_id do not affect each other. Null and short texts stay as they are.
+    If ``docs`` has a column ``n_removed``, the new one gets an underscore.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    spans = repeated_spans(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
-    found = docs.join(spans, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    id_name, hash_name, spans_name, cut_name, removed_name = (
+        free_name(docs, name) for name in ("repeats_id", "repeats_hash", "repeats_spans", "repeats_cut", "n_removed")
+    )
+    spans = repeated_spans(docs).toDF(id_name, hash_name, spans_name)
+    found = docs.join(spans, (F.col("doc_id") == F.col(id_name)) & (F.xxhash64("text") == F.col(hash_name)), "left")
 
     @F.pandas_udf("text string, n_removed long")
     def cut(texts, spans):
@@ -205,8 +209,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(kept, columns=["text", "n_removed"])
 
     # Texts that lose nothing do not travel to Python.
-    repeats = F.col("spans").isNotNull()
-    cleaned = found.withColumn("_cut", cut(F.when(repeats, F.col("text")), "spans"))
-    text = F.when(repeats, F.col("_cut.text")).otherwise(F.col("text")).alias("text")
-    removed = F.when(repeats, F.col("_cut.n_removed")).otherwise(0).cast("long").alias("n_removed")
-    return cleaned.select(*[text if c == "text" else c for c in docs.columns], removed)
+    repeats = F.col(spans_name).isNotNull()
+    cleaned = found.withColumn(cut_name, cut(F.when(repeats, F.col("text")), spans_name))
+    text = F.when(repeats, F.col(cut_name)["text"]).otherwise(F.col("text")).alias("text")
+    removed = F.when(repeats, F.col(cut_name)["n_removed"]).otherwise(0).cast("long").alias(removed_name)
+    return cleaned.select(*[text if c == "text" else F.col(c) for c in docs.columns], removed)
