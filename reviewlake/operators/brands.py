@@ -94,7 +94,7 @@ def negative_leaderboard(enriched: DataFrame, n: int = 10) -> DataFrame:
         F.avg(F.col("verified").cast("double")).alias("verified_rate"),
         F.avg("word_len").alias("avg_word_len"),
     )
-    scoped = stats.withColumn("scope", F.explode(F.array(F.lit("ALL"), F.col("brand"))))
+    scoped = stats.withColumn("scope", F.explode(F.array_distinct(F.array(F.lit("ALL"), F.col("brand")))))
     order = [F.col("neg_rate").desc_nulls_last(), F.col("reviews").desc(), F.col("asin").asc()]
     ranked = _top(scoped, order, n, ["scope"])
     return ranked.select(

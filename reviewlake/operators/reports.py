@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import attach_scalars, rnd
+from reviewlake.operators.profile import BAD_GROUP, NON_BAD_GROUP
 
 
 def product_reports(
@@ -117,9 +118,8 @@ def insight_summary(
     div_text = diversity.agg(
         F.concat_ws(", ", F.sort_array(F.collect_list(F.format_string("%s %.3f", F.col("model"), F.col("diversity"))))).alias("t")
     )
-    ratio = lengths.agg(
-        F.try_divide(F.max(F.when(F.col("group") == "bad", F.col("mean"))), F.max(F.when(F.col("group") == "non_bad", F.col("mean")))).alias("r")
-    )
+    bad, other = (F.max(F.when(F.col("group") == group, F.col("mean"))) for group in (BAD_GROUP, NON_BAD_GROUP))
+    ratio = lengths.agg(F.try_divide(bad, other).alias("r"))
     top_topic = prevalence.where(F.col("is_most")).join(
         lda_terms.where(F.col("rank") <= 5).groupBy("topic_id").agg(
             F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "term"))), lambda s: s["term"]), ", ").alias("words")

@@ -10,7 +10,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions import WHITESPACE, alnum_only, attach_scalars, word_tokens
+from reviewlake.functions import WHITESPACE, alnum_only, attach_scalars, numbered, word_tokens
+from reviewlake.session import ensure_checkpoint_dir
 
 
 def stop_word_list(stop_words: DataFrame) -> list[str]:
@@ -83,19 +84,17 @@ def build_vocabulary(
 
     ``n_docs`` is a one-row table with column ``n`` (documents, including
     those without terms). The index is the 0-based ascending code-point
-    position; it is assigned over the vocabulary only, never over documents.
+    position, numbered range by range.
     """
     stats = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("total"))
     stats = attach_scalars(stats, n_docs.select("n")).where(F.col("df") >= min_df)
     if max_df is not None:
         stats = stats.where(F.col("df") <= F.lit(max_df) * F.col("n"))
     if max_features is not None:
-        by_total = Window.orderBy(F.col("total").desc(), F.col("term").asc())
-        stats = stats.withColumn("_r", F.row_number().over(by_total)).where(F.col("_r") <= max_features)
-    alphabetical = Window.orderBy("term")
-    return stats.select(
-        "term", (F.row_number().over(alphabetical) - 1).cast("int").alias("index"), "df", F.col("total").cast("bigint")
-    )
+        stats = stats.orderBy(F.col("total").desc(), F.col("term").asc()).limit(max_features)
+    ensure_checkpoint_dir(stats.sparkSession)
+    columns = ["term", F.col("index").cast("int"), "df", F.col("total").cast("bigint")]
+    return numbered(stats.select("term", "df", "total"), ["term"], "index").select(*columns)
 
 
 def doc_count(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import brands, dashboard, features, quality, risk
@@ -13,15 +15,15 @@ class DashboardTables(ReviewTables):
 
     keep_analysed = True
 
-    @property
+    @cached_property
     def bad_rates(self) -> DataFrame:
         return quality.product_bad_rate(self.normalized, self.analysed)
 
-    @property
+    @cached_property
     def baselines(self) -> DataFrame:
         return quality.band_baselines(self.spark, self.normalized, self.analysed)
 
-    @property
+    @cached_property
     def scorecards(self) -> DataFrame:
         return risk.product_scorecards(self.normalized, self.bad_rates, self.baselines)
 

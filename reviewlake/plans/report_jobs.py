@@ -17,7 +17,8 @@ class ReportTables(TextTables, DashboardTables):
     """Text tables together with the dashboard scorecards."""
 
 
-def _reports(t: ReportTables) -> DataFrame:
+def build_reports(t: ReportTables) -> DataFrame:
+    """The drill-down report of every dashboard product."""
     topic_rows = t.keep(t.product_topics)
     return reports.product_reports(
         t.scorecards,
@@ -30,13 +31,13 @@ def _reports(t: ReportTables) -> DataFrame:
 
 
 def product_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reports(ReportTables(spark, data_dir))
+    return build_reports(ReportTables(spark, data_dir))
 
 
 def export_product_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one JSON document per product (null fields kept); returns the documents read back."""
     path = output or output_folder(spark, "product_reports")
-    table = _reports(ReportTables(spark, data_dir))
+    table = build_reports(ReportTables(spark, data_dir))
     sources.write_json_documents(table.repartition("asin").sortWithinPartitions("asin"), path)
     return spark.read.schema(json_schema_of(table)).json(path)
 

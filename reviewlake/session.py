@@ -64,19 +64,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(at)
 
 
+def shared_folder(spark: SparkSession, name: str, key: str) -> str:
+    """A folder below the shared checkpoint folder that every session finds again by name and key."""
+    import hashlib
+
+    ensure_checkpoint_dir(spark)
+    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    return f"{base.rstrip('/')}/{name}-{hashlib.md5(key.encode()).hexdigest()}"
+
+
 def kept_models(spark: SparkSession, name: str, table: str) -> str:
     """The shared folder for models of one kind fitted to the present state of a table.
 
     A table that is replaced or grows gets another folder, so a model is never
     used for data that it was not fitted to.
     """
-    import hashlib
-
-    ensure_checkpoint_dir(spark)
     files, at = _file_system(spark, table)
     state = f"{at}|{files.getFileStatus(at).getModificationTime()}|{files.getContentSummary(at).getLength()}"
-    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/models/{name}-{hashlib.md5(state.encode()).hexdigest()}"
+    return shared_folder(spark, f"models/{name}", state)
 
 
 def latest_version(spark: SparkSession, folder: str, last_part: str) -> str | None:

@@ -23,6 +23,7 @@ from reviewlake.sources.files import (
     write_review_csv,
     write_table,
 )
+from reviewlake.sources.publishing import published
 
 __all__ = [
     "CATALOG_SCHEMA",
@@ -31,6 +32,7 @@ __all__ = [
     "REQUEST_SCHEMA",
     "STOP_WORD_SCHEMA",
     "VECTOR_SCHEMA",
+    "published",
     "read_catalog",
     "read_catalog_json",
     "read_lexicon",
