@@ -1,6 +1,6 @@
 """Topics from review embeddings: clustering plus class-based TF-IDF terms.
 
-Vectors are L2-normalised and clustered with MLlib's bisecting k-means; clusters under
+Vectors are L2-normalised, reduced and clustered with MLlib's bisecting k-means; clusters under
 the minimum size become the outlier topic -1. Each topic is described by the
 terms that are frequent in it but rare across topics (class-based TF-IDF,
 Grootendorst 2022), computed with grouped sums.
@@ -8,8 +8,10 @@ Grootendorst 2022), computed with grouped sums.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,34 +22,43 @@ from reviewlake.functions import attach_scalars
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """One vector per review: no null element, latest encoder first.
 
-    Vectors of another length than most of them do not compare with the rest
-    and are dropped; the usual length comes from the data.
+    Vectors of another length than most of their encoder do not compare with
+    the rest and are dropped.
     """
-    lengths = vectors.where("embedding is not null").groupBy(F.size("embedding").alias("dims")).count()
-    usual = lengths.select(F.max(F.struct("count", "dims")).alias("_u")).select("_u.dims").scalar()
-    ok = vectors.where(
-        F.col("embedding").isNotNull()
-        & (F.size("embedding") == usual)
-        & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x))
-    )
+    finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x), F.lit(False)))
+    whole = vectors.where(F.col("embedding").isNotNull() & finite).withColumn("dims", F.size("embedding"))
+    lengths = whole.groupBy("model", "dims").count()
+    usual = lengths.groupBy("model").agg(F.max(F.struct("count", "dims"))["dims"].alias("dims"))
+    ok = whole.join(usual, ["model", "dims"])
     pick = Window.partitionBy("review_id").orderBy(F.col("model").desc())
     return ok.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).select("review_id", "model", "embedding")
 
 
-def cluster_topics(docs: DataFrame, k: int = 20, seed: int = 42, min_topic_size: int = 100) -> DataFrame:
+def cluster_topics(
+    docs: DataFrame, k: int = 20, seed: int = 42, min_topic_size: int = 100, components: int = 10
+) -> DataFrame:
     """Assign each embedded document one of up to ``k`` topics; small clusters become -1.
 
-    Clusters are divided only while they can give two topics of the minimum
-    size, so a small corpus ends with fewer topics.
+    Vectors are reduced to their principal components before they are
+    clustered. Encoders do not share a space, so each one has topics of its
+    own. Clusters are divided only while they can give two topics of the
+    minimum size, so a small corpus ends with fewer topics.
     """
-    vec = docs.withColumn("_v", array_to_vector(F.col("embedding").cast("array<double>")))
-    normed = Normalizer(p=2.0, inputCol="_v", outputCol="features").transform(vec)
-    model = BisectingKMeans(
-        k=k, seed=seed, featuresCol="features", predictionCol="cluster", minDivisibleClusterSize=2.0 * min_topic_size
-    ).fit(normed)
-    assigned = model.transform(normed).select("review_id", "text", F.col("cluster").cast("int"))
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
-    return assigned.join(F.broadcast(sizes), "cluster").select(
+    sizes = docs.groupBy("model").agg(F.first(F.size("embedding")).alias("dims")).orderBy("model").collect()
+    parts = []
+    for encoder, (model, dims) in enumerate(sizes):
+        part = docs.where(F.col("model") == model)
+        vec = part.withColumn("_v", array_to_vector(F.col("embedding").cast("array<double>")))
+        normed = Normalizer(p=2.0, inputCol="_v", outputCol="_n").transform(vec)
+        reduced = PCA(k=min(components, dims), inputCol="_n", outputCol="features").fit(normed).transform(normed)
+        clusters = BisectingKMeans(
+            k=k, seed=seed, featuresCol="features", predictionCol="cluster", minDivisibleClusterSize=2.0 * min_topic_size
+        ).fit(reduced)
+        number = F.col("cluster").cast("int") + encoder * k
+        parts.append(clusters.transform(reduced).select("review_id", "text", number.alias("cluster")))
+    assigned = reduce(DataFrame.unionByName, parts)
+    counts = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
+    return assigned.join(F.broadcast(counts), "cluster").select(
         "review_id", "text", F.when(F.col("_size") >= min_topic_size, F.col("cluster")).otherwise(-1).alias("topic_id")
     )
 

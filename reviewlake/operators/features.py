@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions import digest_key, strip_ws, word_count
+from reviewlake.functions import digest_key, numbered, strip_ws, word_count
+from reviewlake.session import ensure_checkpoint_dir
 
 SENTIMENTS = ["negative", "neutral", "positive"]
 
@@ -113,3 +114,11 @@ def stratified_split(
         F.col("_label").alias(label),
         F.when(F.col("_offset") + F.col("_rank") <= F.col("_test_n"), "test").otherwise("train").alias("split"),
     )
+
+
+def with_folds(rows: DataFrame, folds: int = 3, label: str = "sentiment", seed: int = 42, purpose: str = "folds") -> DataFrame:
+    """Add ``fold`` from 0: each class is dealt out in the order of its rows' digests, as evenly as possible."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    keyed = rows.withColumn("_key", digest_key("review_id", purpose, seed))
+    dealt = numbered(keyed, ["_key", "review_id"], "_place", within=(label,))
+    return dealt.withColumn("fold", (F.col("_place") % folds).cast("int")).drop("_key", "_place")

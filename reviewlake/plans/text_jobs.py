@@ -84,9 +84,13 @@ class TextTables(ReviewTables):
         docs = terms.with_terms(self.corpus.select("review_id", "text"), self.english, ngrams=1, out_col="tokens")
         return self.keep(topics.lda_vectors(docs.select("review_id", "tokens"), self.topic_vocab_list))
 
+    def models_folder(self, name: str) -> str:
+        """The folder of models fitted to the present reviews and stop words."""
+        return kept_models(self.spark, name, *[sources.table_path(self.data_dir, t) for t in ("raw_reviews", "stop_words")])
+
     @cached_property
     def lda_folder(self) -> str:
-        return kept_models(self.spark, "complaint-lda", sources.table_path(self.data_dir, "raw_reviews"))
+        return self.models_folder("complaint-lda")
 
     def fit_lda(self) -> None:
         """Fit the topic model and keep it, its vocabulary last, for later jobs."""

@@ -73,15 +73,17 @@ def shared_folder(spark: SparkSession, name: str, key: str) -> str:
     return f"{base.rstrip('/')}/{name}-{hashlib.md5(key.encode()).hexdigest()}"
 
 
-def kept_models(spark: SparkSession, name: str, table: str) -> str:
-    """The shared folder for models of one kind fitted to the present state of a table.
+def kept_models(spark: SparkSession, name: str, *tables: str) -> str:
+    """The shared folder for models of one kind fitted to the present state of some tables.
 
     A table that is replaced or grows gets another folder, so a model is never
     used for data that it was not fitted to.
     """
-    files, at = _file_system(spark, table)
-    state = f"{at}|{files.getFileStatus(at).getModificationTime()}|{files.getContentSummary(at).getLength()}"
-    return shared_folder(spark, f"models/{name}", state)
+    states = []
+    for table in tables:
+        files, at = _file_system(spark, table)
+        states.append(f"{at}|{files.getFileStatus(at).getModificationTime()}|{files.getContentSummary(at).getLength()}")
+    return shared_folder(spark, f"models/{name}", "|".join(states))
 
 
 def latest_version(spark: SparkSession, folder: str, last_part: str) -> str | None:

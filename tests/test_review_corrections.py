@@ -13,7 +13,7 @@ from reviewlake.functions import with_record_ids
 from reviewlake.operators import brands, dashboard, embeddings, reports, sentiment, stats, topics
 from reviewlake.plans import sentiment_jobs
 from reviewlake.plans.text_jobs import TextTables
-from reviewlake.session import kept_models, latest_version, new_version, output_folder
+from reviewlake.session import latest_version, new_version, output_folder
 from tests.test_operators import words
 
 
@@ -101,19 +101,18 @@ def test_kept_topic_model_is_loaded_not_fitted(spark, sf001, monkeypatch):
 
 def test_kept_classifiers_give_the_same_predictions(spark, sf001):
     tables = sentiment_jobs.SentimentTables(spark, sf001)
-    table = sources.table_path(sf001, "raw_reviews")
     docs = tables._part("test").join(tables.review_term_arrays, "review_id")
 
     expected = {r.review_id: r.pred for r in sentiment_jobs.sentiment_logistic(spark, sf001).collect()}
-    folder = latest_version(spark, kept_models(spark, "sentiment-logistic", table), "vocabulary")
+    folder = latest_version(spark, tables.models_folder("sentiment-logistic"), "vocabulary")
     loaded = sentiment.predictions(PipelineModel.load(f"{folder}/model"), docs)
     assert {r.review_id: r.pred for r in loaded.collect()} == expected
 
     expected = {r.review_id: r.pred for r in sentiment_jobs.sentiment_naive_bayes(spark, sf001).collect()}
-    folder = latest_version(spark, kept_models(spark, "sentiment-naive-bayes", table), "vocabulary")
+    folder = latest_version(spark, tables.models_folder("sentiment-naive-bayes"), "vocabulary")
     terms, classes = (spark.read.parquet(f"{folder}/{name}") for name in ("terms", "classes"))
     test = tables._part("test")
-    loaded = sentiment.predict_naive_bayes(terms, classes, tables._long(tables.nb_space, test), test)
+    loaded = sentiment.predict_naive_bayes(terms, classes, tables._long(test), test)
     assert {r.review_id: r.pred for r in loaded.collect()} == expected
 
 
