@@ -8,7 +8,6 @@ labelled once and counted as often as it occurs.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -24,7 +23,6 @@ LONGEST = 24
 """Bytes read as one sequence; longer words are read in pieces of this length."""
 
 CACHE_ENTRIES = 300_000
-LETTER = re.compile(r"[^\W\d_]")
 
 Weights = dict[str, np.ndarray]
 
@@ -183,7 +181,7 @@ def labeller(weights: Weights, languages: list[str]):
             for start in range(0, whole.num_rows, 250):
                 batch = whole.slice(start, 250)
                 texts = batch.column("text").to_pylist()
-                spoken = [at for at, text in enumerate(texts) if languages and text and LETTER.search(text)]
+                spoken = [at for at, text in enumerate(texts) if languages and text and any(map(str.isalpha, text))]
                 found, score = ["und"] * len(texts), np.zeros(len(texts))
                 if spoken:
                     probabilities = labels.documents([texts[at] for at in spoken])

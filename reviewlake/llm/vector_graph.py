@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from reviewlake.session import ensure_checkpoint_dir, ship_package
 
 SHARD_ROWS = 16384
-QUERY_ROWS = 512
+QUERY_ROWS = 8192
+"""Queries that share one copy of a shard's index on their way; the copy is then about as large as they are."""
+SEARCHED_TOGETHER = 512
 LINKS = 16
 CANDIDATES = 48
 BEAM = 96
@@ -161,22 +163,28 @@ def search_shard(count: int):
         vectors = flat["vectors"].reshape(-1, dim)
         cuts = np.cumsum(flat["layers"][:-1] * 2 * LINKS)
         graphs = [g.reshape(-1, 2 * LINKS) for g in np.split(flat["graph"], cuts)]
-        wide = queries.astype(np.float64)
-        directions = wide / np.sqrt((wide**2).sum(axis=1, keepdims=True))
-        lifted = np.c_[directions, np.zeros(len(queries))].astype(np.float32)
-        found = beam_search(lifted, lift(vectors), graphs, max(BEAM, 2 * count))
-
-        query, place = np.nonzero(found >= 0)
-        vector = found[query, place]
-        scores = np.einsum("nd,nd->n", queries[query].astype(np.float64), vectors[vector].astype(np.float64))
+        lifted = lift(vectors)
         ends = np.cumsum(flat["sizes"])
-        width = flat["sizes"][vector]
-        entry = np.repeat(ends[vector] - width, width) + np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
-        query, scores, ids = np.repeat(query, width), np.repeat(scores, width), flat["members"][entry]
-        order = np.lexsort((ids, -scores, query))
-        query, scores, ids = query[order], scores[order], ids[order]
-        kept = np.arange(len(query)) - np.searchsorted(query, query) < count
-        return pa.table({"query": flat["query_ids"][query[kept]], "vec_id": ids[kept], "score": scores[kept]})
+
+        def search_block(queries: np.ndarray, query_ids: np.ndarray) -> pa.Table:
+            wide = queries.astype(np.float64)
+            directions = wide / np.sqrt((wide**2).sum(axis=1, keepdims=True))
+            turned = np.c_[directions, np.zeros(len(queries))].astype(np.float32)
+            found = beam_search(turned, lifted, graphs, max(BEAM, 2 * count))
+
+            query, place = np.nonzero(found >= 0)
+            vector = found[query, place]
+            scores = np.einsum("nd,nd->n", wide[query], vectors[vector].astype(np.float64))
+            width = flat["sizes"][vector]
+            entry = np.repeat(ends[vector] - width, width) + np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+            query, scores, ids = np.repeat(query, width), np.repeat(scores, width), flat["members"][entry]
+            order = np.lexsort((ids, -scores, query))
+            query, scores, ids = query[order], scores[order], ids[order]
+            kept = np.arange(len(query)) - np.searchsorted(query, query) < count
+            return pa.table({"query": query_ids[query[kept]], "vec_id": ids[kept], "score": scores[kept]})
+
+        blocks = [slice(start, start + SEARCHED_TOGETHER) for start in range(0, len(queries), SEARCHED_TOGETHER)]
+        return pa.concat_tables([search_block(queries[rows], flat["query_ids"][rows]) for rows in blocks])
 
     return search
 

@@ -143,6 +143,8 @@ def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     assert np.mean([r.lang == r.lang_pred for r in got]) > 0.9
     odd = language_id.predict_languages(odd_docs.withColumn("held_out", F.lit(False))).collect()
     assert len(odd) == odd_docs.count()
+    signs = spark.createDataFrame([(1, "½ ² Ⅷ 12 !?", "x", None, 0)], SCHEMA).withColumn("held_out", F.lit(True))
+    assert language_id.predict_languages(docs.unionByName(signs)).where("doc_id = 1").select("lang_pred").distinct().count() == 2
     assert {r.lang_pred for r in odd if r.doc_id in (30, 33, 36, 51)} == {"und"}
     assert all(0 <= r.score <= 1 for r in odd)
     assert language_id.predict_languages(no_docs.withColumn("held_out", F.lit(False))).count() == 0
