@@ -1,5 +1,6 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
+from reviewlake.functions.dates import utc_day
 from reviewlake.functions.keys import digest_key, with_record_ids
 from reviewlake.functions.numbering import numbered
 from reviewlake.functions.numeric import rate, rnd
@@ -28,6 +29,7 @@ __all__ = [
     "rate",
     "rnd",
     "strip_ws",
+    "utc_day",
     "word_count",
     "word_tokens",
 ]

@@ -123,6 +123,29 @@ def filter_facets(df: DataFrame, brand: str = "ALL", band: str = "ALL", sentimen
     return df
 
 
+def facet_counts(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Products and reviews behind every choice of brand, quality band and sentiment that has any.
+
+    Each facet also offers 'ALL', which every review matches; a brand that is
+    null, empty or spelled 'ALL' counts only there. ``products`` holds one row
+    per product, so reviews are summed per product and sentiment first, and
+    each product then meets at most two choices per facet.
+    """
+    everything = F.lit("ALL")
+    per_product = reviews.groupBy("asin", "sentiment").agg(F.count(F.lit(1)).alias("reviews"))
+    total = per_product.groupBy("asin").agg(F.sum("reviews").alias("reviews")).select("asin", everything.alias("sentiment"), "reviews")
+    named = per_product.where(F.col("sentiment").isNotNull()).unionByName(total).join(
+        products.select("asin", "brand", "quality_band"), "asin", "left"
+    )
+    brand = F.when(F.col("brand") != "", F.col("brand"))
+    for name, value in (("brand", brand), ("quality_band", F.col("quality_band"))):
+        choices = F.array_distinct(F.array_compact(F.array(everything, value)))
+        named = named.withColumn(name, F.explode(choices))
+    return named.groupBy("brand", "quality_band", "sentiment").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("reviews").alias("reviews")
+    )
+
+
 def sentiment_leaderboard(enriched: DataFrame, n: int = 10) -> DataFrame:
     """Products with the most reviews of each sentiment, over all rows ('ALL') and within each brand."""
     rows = enriched.where(F.col("title").isNotNull() & F.col("brand").isNotNull())

@@ -15,14 +15,14 @@ from reviewlake.functions import digest_key, more_words_than
 REVIEW_COLUMNS = ["review_id", "asin", "overall", "reviewText", "summary", "verified"]
 
 
-def clean_reviews(raw: DataFrame, more_than: int = 20) -> DataFrame:
-    """Keep reviews whose body has more than ``more_than`` words (table C).
+def clean_reviews(raw: DataFrame, more_than: int = 20, also: tuple[str, ...] = ()) -> DataFrame:
+    """Keep reviews whose body has more than ``more_than`` words (table C), with ``also`` as further columns.
 
     Rows with a null body are dropped; text is copied byte for byte.
     The filter is a narrow transformation, so it runs inside the scan stage.
     """
     return raw.where(F.col("reviewText").isNotNull() & more_words_than("reviewText", more_than)).select(
-        *REVIEW_COLUMNS
+        *REVIEW_COLUMNS, *also
     )
 
 

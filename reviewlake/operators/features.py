@@ -11,6 +11,11 @@ from reviewlake.session import ensure_checkpoint_dir
 SENTIMENTS = ["negative", "neutral", "positive"]
 
 
+def full_text() -> F.Column:
+    """Headline and body in one text without outer white space; a missing part is empty."""
+    return strip_ws(F.concat(F.coalesce("summary", F.lit("")), F.lit(" "), F.coalesce("reviewText", F.lit(""))))
+
+
 def review_features(analysed: DataFrame) -> DataFrame:
     """Filled text fields, combined text, lengths, sentiment and flags (table F).
 
@@ -27,7 +32,7 @@ def review_features(analysed: DataFrame) -> DataFrame:
         summary.alias("summary"),
         body.alias("reviewText"),
         F.coalesce(F.col("verified"), F.lit(False)).alias("verified"),
-        strip_ws(F.concat(summary, F.lit(" "), body)).alias("text"),
+        full_text().alias("text"),
         word_count(body).cast("int").alias("word_len"),
         F.char_length(body).cast("int").alias("char_len"),
         F.when(overall <= 2, "negative").when(overall == 3, "neutral").otherwise("positive").alias("sentiment"),

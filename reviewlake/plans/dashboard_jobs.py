@@ -6,8 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import brands, dashboard, features, quality, risk
+from reviewlake.functions import utc_day
+from reviewlake.operators import brands, dashboard, features, history, quality, risk
 from reviewlake.plans.tables import ReviewTables
+from reviewlake.session import output_folder
 
 
 class DashboardTables(ReviewTables):
@@ -99,3 +101,27 @@ def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ReviewTables(spark, data_dir)
     return dashboard.global_insights(t.normalized, brands.brand_bad_products(t.normalized))
+
+
+def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and reviews behind every combination that the dashboard's filters offer."""
+    t = DashboardTables(spark, data_dir)
+    return brands.facet_counts(features.review_features(t.analysed), t.quality)
+
+
+def quality_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each busy product's share of bad reviews changed most."""
+    reviews = ReviewTables(spark, data_dir).dated
+    return history.quality_shifts(reviews.select("asin", "overall", utc_day("unixReviewTime").alias("day")))
+
+
+def backtest_risk_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether risk levels foretell complaints: levels from older reviews against the rate of bad newer ones.
+
+    Writes each product's level and both rates to ``output`` first.
+    """
+    t = ReviewTables(spark, data_dir)
+    levels = history.risk_levels_of_halves(t.keep(history.halves(t.dated)))
+    path = output or output_folder(spark, "risk_backtest")
+    levels.write.parquet(path)
+    return history.backtest(spark.read.schema(levels.schema).parquet(path))

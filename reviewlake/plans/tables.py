@@ -70,6 +70,11 @@ class ReviewTables:
         """C: reviews with more than 20 words."""
         return cleaning.clean_reviews(self.raw)
 
+    @cached_property
+    def dated(self) -> DataFrame:
+        """C with the time of each review, in Unix seconds, and who wrote it."""
+        return cleaning.clean_reviews(self.raw, also=("unixReviewTime", "reviewerID"))
+
     @cached_property
     def analysed(self) -> DataFrame:
         """A: reviews of products with >= 200 cleaned reviews, capped at 500."""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake import sources
-from reviewlake.operators import features, terms, topics
+from reviewlake.functions import utc_day
+from reviewlake.operators import complaint_effects, features, terms, topics
 from reviewlake.plans.tables import ReviewTables
 from reviewlake.session import kept_models, latest_version, new_version
 
@@ -235,11 +236,18 @@ def topic_examples(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def complaint_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint categories of each busy product from year to year."""
     t = ReviewTables(spark, data_dir)
-    dates = t.raw.select("review_id", F.year(F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))).alias("year"))
-    texts = features.review_features(t.cleaned).select("review_id", "asin", "overall", "text").join(dates, "review_id")
+    texts = t.dated.select(
+        "review_id", "asin", "overall", F.year(utc_day("unixReviewTime")).alias("year"), features.full_text().alias("text")
+    )
     return topics.complaint_trends(texts, t.lexicon)
 
 
+def complaint_star_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars that each kind of complaint costs, compared within products over all cleaned reviews."""
+    t = ReviewTables(spark, data_dir)
+    return complaint_effects.star_effects(t.cleaned.select("asin", "overall", features.full_text().alias("text")), t.lexicon)
+
+
 def product_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return TextTables(spark, data_dir).product_topics
 

@@ -16,6 +16,8 @@ from reviewlake.sources.tables import (
     table_path,
 )
 from reviewlake.sources.files import (
+    CLEAN_REVIEW_SCHEMA,
+    PRODUCT_SCHEMA,
     read_catalog_json,
     read_review_csv,
     read_review_json,
@@ -27,7 +29,9 @@ from reviewlake.sources.publishing import published
 
 __all__ = [
     "CATALOG_SCHEMA",
+    "CLEAN_REVIEW_SCHEMA",
     "LEXICON_SCHEMA",
+    "PRODUCT_SCHEMA",
     "RAW_REVIEW_SCHEMA",
     "REQUEST_SCHEMA",
     "STOP_WORD_SCHEMA",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,9 +21,19 @@ CLEAN_REVIEW_SCHEMA = T.StructType(
     ]
 )
 
+PRODUCT_SCHEMA = T.StructType(
+    [
+        T.StructField("asin", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("brand", T.StringType()),
+        T.StructField("avg_rating", T.DoubleType()),
+        T.StructField("review_count", T.LongType()),
+    ]
+)
+
 # Options that make a headed CSV round-trip text exactly: quoted multi-line
-# fields, doubled quotes as the escape, no trimming of outer white space, and
-# nulls written as \N so that an empty string stays distinct from a null.
+# fields, doubled quotes as the escape and no trimming of outer white space.
+# A null is an empty field and an empty string a quoted one.
 _CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -29,7 +41,7 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "lineSep": "\n",
 }
 
 
@@ -51,10 +63,17 @@ def read_review_csv(
     path: str,
     schema: T.StructType = CLEAN_REVIEW_SCHEMA,
     columns: list[str] | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Read a headed CSV table with a declared schema; a missing path fails."""
-    df = spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
-    return df.select(*columns) if columns else df
+    """Read a headed CSV table with a declared schema, all of it unless ``columns`` or ``limit`` say otherwise.
+
+    A missing path and a header other than the schema's columns are errors.
+    """
+    # Empty fields are read as a marker that no text can hold by chance, and only the marker counts as null.
+    options = {**_CSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": "false", "nullValue": uuid.uuid4().hex}
+    df = spark.read.schema(schema).options(**options).csv(path)
+    df = df.select(*columns) if columns else df
+    return df if limit is None else df.limit(limit)
 
 
 def write_json_documents(df: DataFrame, path: str, mode: str = "overwrite") -> None:

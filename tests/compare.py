@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pandas as pd
@@ -14,6 +15,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
     if hasattr(v, "tolist"):
