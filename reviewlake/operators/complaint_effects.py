@@ -17,9 +17,14 @@ def with_mentions(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     topics = lexicon.where(F.col("kind") == "topic").groupBy("label").agg(F.collect_set(F.lower("keyword")).alias("words"))
     one = topics.agg(F.sort_array(F.collect_list(F.struct("label", "words"))).alias("_categories"))
-    rows = attach_scalars(reviews.withColumn("_tokens", word_tokens("text")), one)
-    hit = F.filter("_categories", lambda c: F.coalesce(F.arrays_overlap(F.col("_tokens"), c["words"]), F.lit(False)))
-    return rows.withColumn("mentioned", F.transform(hit, lambda c: c["label"])).drop("_tokens", "_categories")
+
+    def hit(tokens: F.Column) -> F.Column:
+        found = F.filter("_categories", lambda c: F.coalesce(F.arrays_overlap(tokens, c["words"]), F.lit(False)))
+        return F.transform(found, lambda c: c["label"])
+
+    # As the element of an array the tokens are taken from a text once, not once for each category.
+    mentioned = F.transform(F.array(F.array_distinct(word_tokens("text"))), hit)[0]
+    return attach_scalars(reviews, one).withColumn("mentioned", mentioned).drop("_categories")
 
 
 def star_effects(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
