@@ -4,7 +4,8 @@ A logistic classifier gives each document's own evidence. Sites are read as a
 hierarchy, from hosts to paths: the mean evidence of a site is shrunk towards
 that of the level above it, the more so the fewer documents it has. How much to
 shrink is estimated from how far sites really differ (empirical Bayes). A
-document's posterior joins both: its own odds, moved by those of its site.
+document's posterior joins both: its own odds, moved by those that the other
+documents of its site give.
 """
 
 from __future__ import annotations
@@ -133,7 +134,8 @@ def site_posteriors(scored: DataFrame, sites: list[str], trait: str) -> tuple[Da
     """Shrunken mean probability of ``trait`` for every path, and the global mean.
 
     At each level the strength of the prior, counted in documents, follows
-    from the variance between sites beyond what their sizes explain.
+    from the variance between sites beyond what their sizes explain. ``levels``
+    holds, from host to path, the documents, mean and strength behind a posterior.
     """
     overall = scored.agg(F.avg(probability(F.col(trait)))).first()[0]
     overall = min(max(overall if overall is not None else 0.5, 1e-6), 1 - 1e-6)
@@ -144,7 +146,7 @@ def site_posteriors(scored: DataFrame, sites: list[str], trait: str) -> tuple[Da
         if above is None:
             level = level.withColumn("prior", F.lit(overall))
         else:
-            renamed = above.select(*[F.col(k).alias(f"_{k}") for k in keys[:-1]], F.col("posterior").alias("prior"))
+            renamed = above.select(*[F.col(k).alias(f"_{k}") for k in keys[:-1]], F.col("posterior").alias("prior"), "levels")
             same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys[:-1]]
             level = level.join(renamed, same).drop(*[f"_{k}" for k in keys[:-1]])
         level = level.checkpoint()
@@ -155,10 +157,30 @@ def site_posteriors(scored: DataFrame, sites: list[str], trait: str) -> tuple[Da
         between = max((seen[0] or 0) / max(seen[1] or 0, 1), 1e-6)
         strength = max((seen[2] or 0) / max(seen[1] or 0, 1) / between - 1, 1.0)
         posterior = (F.col("n") * F.col("mean") + strength * F.col("prior")) / (F.col("n") + strength)
-        above = level.select(*keys, F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), posterior)).alias("posterior"))
+        here = F.array(F.struct("n", "mean", F.lit(strength).alias("strength")))
+        levels = here if depth == 1 else F.concat("levels", here)
+        above = level.select(*keys, inside(posterior).alias("posterior"), levels.alias("levels"))
     return above, overall
 
 
+def inside(share: Column) -> Column:
+    """A share kept off 0 and 1, so that its odds are finite."""
+    return F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), share))
+
+
+def posterior_of_others(levels: Column, own: Column, overall: float) -> Column:
+    """The posterior of a document's path from all its documents but this one, whose probability is ``own``.
+
+    A document that is alone on its site gets ``overall`` and is judged by its text alone.
+    """
+
+    def shrink(prior: Column, level: Column) -> Column:
+        others = level["n"] - 1
+        return (level["n"] * level["mean"] - own + level["strength"] * prior) / (others + level["strength"])
+
+    return inside(F.aggregate(levels, F.lit(overall), shrink))
+
+
 def judge_documents(
     docs: DataFrame, labels: DataFrame, sites: list[str], sample_rows: int = 8000, toxic_limit: float = 0.2
 ) -> DataFrame:
@@ -186,10 +208,11 @@ def judge_documents(
     result = scored
     for trait in TRAITS:
         posterior, overall = site_posteriors(scored, sites, trait)
-        posterior = posterior.select(*[F.col(s).alias(f"_{s}") for s in sites], "posterior")
+        posterior = posterior.select(*[F.col(s).alias(f"_{s}") for s in sites], "levels")
         same = [F.col(s).eqNullSafe(F.col(f"_{s}")) for s in sites]
-        moved = F.col(trait) + odds(F.col("posterior")) - math.log(overall / (1 - overall))
+        others = posterior_of_others(F.col("levels"), probability(F.col(trait)), overall)
+        moved = F.col(trait) + odds(others) - math.log(overall / (1 - overall))
         result = result.join(posterior, same).withColumn(f"{trait}_score", probability(moved))
-        result = result.drop("posterior", *[f"_{s}" for s in sites])
+        result = result.drop("levels", *[f"_{s}" for s in sites])
     kept = (F.col("quality_score") >= 0.5) & (F.col("toxic_score") <= (toxic_limit if rows else 0.5))
     return result.select("doc_id", *[f"{trait}_score" for trait in TRAITS], kept.alias("kept"))

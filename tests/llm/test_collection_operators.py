@@ -180,3 +180,28 @@ def test_sparse_sites_shrink_towards_the_whole(spark):
     posterior, overall = site_quality.site_posteriors(scored, ["source"], "quality")
     found = {r.source: r.posterior for r in posterior.collect()}
     assert found["bad"] < found["new"] < overall < found["good"]
+
+
+def test_site_posteriors_agree_with_plain_sums(spark):
+    """Posteriors with and without a document's own evidence, against loops over small sites of two levels."""
+    rng = np.random.default_rng(11)
+    rows = [(i, f"host {i % 5}" if i % 6 else None, f"path {i % 3}", float(rng.normal(i % 5 - 2, 1))) for i in range(70)]
+    rows.append((70, "lonely", "path 0", 4.0))
+    scored = spark.createDataFrame(rows, "doc_id long, source string, lang string, quality double")
+    sites, overall = site_quality.site_posteriors(scored, ["source", "lang"], "quality")
+    own = site_quality.probability(F.col("quality"))
+    joined = scored.join(sites.withColumnsRenamed({"source": "s", "lang": "l"}), F.expr("source <=> s AND lang <=> l"))
+    found = joined.withColumn("others", site_quality.posterior_of_others(F.col("levels"), own, overall)).collect()
+    assert len(found) == len(rows)
+    chance = {r[0]: 1 / (1 + np.exp(-r[3])) for r in rows}
+    assert overall == pytest.approx(np.mean(list(chance.values())))
+    for row in found:
+        with_own = without = overall
+        for depth, level in enumerate(row.levels, 1):
+            same = [r[0] for r in rows if r[1 : depth + 1] == (row.source, row.lang)[:depth]]
+            others = [chance[i] for i in same if i != row.doc_id]
+            with_own = (sum(chance[i] for i in same) + level.strength * with_own) / (len(same) + level.strength)
+            without = (sum(others) + level.strength * without) / (len(others) + level.strength)
+        assert (row.posterior, row.others) == (pytest.approx(with_own), pytest.approx(without))
+        if row.source == "lonely":
+            assert row.others == pytest.approx(overall)
