@@ -109,11 +109,15 @@ def shard_documents(items: DataFrame, n_shards: int = 16, rounds: int = 6) -> Da
     Adds ``shard`` and ``slot`` (gapless from 0 on each shard). Items that
     share a ``link`` are kept together as far as the equal shares allow; a
     link with more items than a shard holds spreads over as few as it can. A
-    null link has no neighbours. An empty table gives an empty result.
+    null link has no neighbours. An empty table gives an empty result. Columns
+    called ``shard`` or ``slot`` are replaced; all others stay as they are.
     """
     ensure_checkpoint_dir(items.sparkSession)
-    columns = items.columns
-    items = items.withColumn("mixed", F.xxhash64(*columns)).withColumn("one", F.lit(1).cast("long")).checkpoint()
+    columns = [name for name in items.columns if name not in ("shard", "slot")]
+    # The given columns travel as one value, so that none of them meets a name used here.
+    items = items.select(
+        F.struct(*columns).alias("given"), "link", F.xxhash64(*columns).alias("mixed"), F.lit(1).cast("long").alias("one")
+    ).checkpoint()
     total = items.count()
     capacity = [total // n_shards + (shard < total % n_shards) for shard in range(n_shards)]
 
@@ -177,5 +181,5 @@ def shard_documents(items: DataFrame, n_shards: int = 16, rounds: int = 6) -> Da
     rest = rest.withColumn("shard", shard).withColumn(
         "slot", pick(full, F.col("shard")) + F.col("rank") - pick(first, F.col("shard"))
     )
-    shown = [*columns, F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot")]
+    shown = [*[F.col("given")[name].alias(name) for name in columns], F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot")]
     return kept.select(*shown).unionByName(rest.select(*shown))

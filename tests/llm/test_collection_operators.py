@@ -38,6 +38,20 @@ def test_links_larger_than_a_shard_take_as_few_shards_as_they_can(spark):
     assert (shards["third"], shards["wide"]) == (6, 1)
 
 
+def test_sharding_keeps_columns_with_its_own_names(spark):
+    names = ["mixed", "one", "rank", "before", "by_link", "large", "spans", "given", "n", "members", "counts"]
+    rows = spark.range(60).select(
+        "id", F.concat(F.lit("pair "), F.expr("id div 2")).alias("link"), F.lit("old").alias("shard"),
+        *[F.concat(F.lit(f"{name} "), "id").alias(name) for name in names],
+    )
+    got = balanced_shards.shard_documents(rows, 4)
+    assert got.columns == ["id", "link", *names, "shard", "slot"]
+    placed = got.collect()
+    assert sorted(r.id for r in placed) == list(range(60))
+    assert all(r[name] == f"{name} {r.id}" for r in placed for name in names)
+    assert sorted((r.shard, r.slot) for r in placed) == [(shard, slot) for shard in range(4) for slot in range(15)]
+
+
 def test_quotas_fill_a_shard_to_its_last_place():
     wanted = {(0, 3): 5, (1, 3): 5, (2, 3): 5, (3, 0): 1}
     admitted = balanced_shards.quotas(wanted, [0, 0, 0, 7])
