@@ -58,30 +58,21 @@ def factorize(x: np.ndarray, k: int, max_iter: int = 200, tol: float = 1e-4) ->
     return w, h, losses
 
 
-def sparse_rows_times(h: np.ndarray, offsets: np.ndarray, idx: np.ndarray, val: np.ndarray) -> np.ndarray:
-    """``X H^T`` for rows stored as concatenated (idx, val) with row ``offsets``."""
-    n_rows = len(offsets) - 1
-    contrib = h[:, idx] * val  # k x nnz
-    out = np.zeros((n_rows, h.shape[0]))
-    if len(idx):
-        row_of = np.repeat(np.arange(n_rows), np.diff(offsets))
-        for j in range(h.shape[0]):
-            out[:, j] = np.bincount(row_of, weights=contrib[j], minlength=n_rows)
-    return out
-
-
-def update_rows(w: np.ndarray, xht: np.ndarray, hht: np.ndarray, steps: int) -> np.ndarray:
-    """Multiplicative updates of W rows for a fixed H (given X H^T and H H^T)."""
-    for _ in range(steps):
-        w = w * xht / (w @ hht + EPS)
+def least_squares(products: np.ndarray, gram: np.ndarray, max_sweeps: int = 2000) -> np.ndarray:
+    """Rows ``w >= 0`` that minimise ``w G w' - 2 w p'`` for each row ``p`` of ``products``.
+
+    Coordinates are set to their best value in turn, for all rows at once,
+    until a sweep no longer moves any. A topic without weight gets none.
+    """
+    w = np.maximum(products @ np.linalg.pinv(gram), 0.0)
+    used = np.flatnonzero(np.diag(gram) > EPS**2)
+    w[:, np.setdiff1d(np.arange(len(gram)), used)] = 0.0
+    for _ in range(max_sweeps):
+        moved = 0.0
+        for j in used:
+            best = np.maximum(w[:, j] + (products[:, j] - w @ gram[:, j]) / gram[j, j], 0.0)
+            moved = max(moved, float(np.abs(best - w[:, j]).max(initial=0.0)))
+            w[:, j] = best
+        if moved <= 1e-9 * w.max(initial=0.0):
+            break
     return w
-
-
-def row_products(w: np.ndarray, offsets: np.ndarray, idx: np.ndarray, val: np.ndarray, vocab: int) -> tuple[np.ndarray, np.ndarray]:
-    """Partial ``W^T X`` (k x vocab) and ``W^T W`` (k x k) of a block of rows."""
-    k = w.shape[1]
-    row_of = np.repeat(np.arange(w.shape[0]), np.diff(offsets))
-    wtx = np.zeros((k, vocab))
-    for j in range(k):
-        wtx[j] = np.bincount(idx, weights=w[row_of, j] * val, minlength=vocab)
-    return wtx, w.T @ w

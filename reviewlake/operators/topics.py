@@ -1,55 +1,27 @@
-"""Topic mining: corpus LDA and NMF, per-product NMF, labels and actions.
-
-Corpus-wide models keep documents distributed. LDA is MLlib's online
-variational LDA over the whole corpus per pass. NMF alternates multiplicative
-updates: each pass updates every document's topic weights inside its own
-partition against a broadcast topic-term matrix and returns only the k x V
-and k x k sums from which the driver updates that matrix. Per-product models
-are small dense fits run per product group.
+"""Topic mining: corpus LDA, per-product NMF, labels and actions.
+
+LDA is MLlib's online variational LDA over the whole corpus per pass; the NMF
+of the corpus is in ``corpus_nmf``. Per-product models are small dense fits
+run per product group.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlake.functions import word_tokens
 from reviewlake.operators import nmf
-from reviewlake.session import ensure_checkpoint_dir, ship_package
-
-TOPIC_SCHEMA = "topic_id int, rank int, term string, weight double"
-
-
-def vocabulary_list(vocabulary: DataFrame) -> list[str]:
-    """Vocabulary terms in index order (model-sized, as MLlib vectorisers need)."""
-    return [r["term"] for r in vocabulary.orderBy("index").select("term").collect()]
-
-
-def topic_terms_table(spark: SparkSession, topic_term: np.ndarray, vocab: list[str], n: int) -> DataFrame:
-    """Heaviest ``n`` terms per topic from a k x V weight matrix, ties by term."""
-    rows = []
-    for t in range(topic_term.shape[0]):
-        order = sorted(range(len(vocab)), key=lambda i: (-topic_term[t, i], vocab[i]))[:n]
-        rows += [(t, r + 1, vocab[i], float(topic_term[t, i])) for r, i in enumerate(order)]
-    return spark.createDataFrame(rows, TOPIC_SCHEMA)
-
+from reviewlake.operators.vectors import heaviest_terms
+from reviewlake.session import ship_package
 
 # ---------------------------------------------------------------- LDA
 
 
-def lda_vectors(docs: DataFrame, vocab: list[str], tokens_col: str = "tokens") -> DataFrame:
-    """Count vectors over a fixed vocabulary (index order kept) for MLlib."""
-    model = CountVectorizerModel.from_vocabulary(vocab, inputCol=tokens_col, outputCol="features")
-    return model.transform(docs)
-
-
 def fit_lda(vectors: DataFrame, k: int = 12, max_iter: int = 20, seed: int = 42):
     """Variational LDA with both priors 1/k, every document in every pass."""
     lda = LDA(
@@ -68,11 +40,10 @@ def fit_lda(vectors: DataFrame, k: int = 12, max_iter: int = 20, seed: int = 42)
     return lda.fit(vectors)
 
 
-def lda_topic_terms(spark: SparkSession, model, vocab: list[str], n: int = 12) -> DataFrame:
-    """Each topic's ``n`` heaviest terms with their normalised weight."""
+def lda_topic_terms(model, vocabulary: DataFrame, n: int = 12) -> DataFrame:
+    """Each topic's ``n`` heaviest terms with their normalised weight, ties by term."""
     mat = model.topicsMatrix().toArray().T  # k x V
-    mat = mat / mat.sum(axis=1, keepdims=True)
-    return topic_terms_table(spark, mat, vocab, n)
+    return heaviest_terms(mat / mat.sum(axis=1, keepdims=True), vocabulary, n).withColumnRenamed("row", "topic_id")
 
 
 def assigned_topics(model, vectors: DataFrame) -> DataFrame:
@@ -149,148 +120,6 @@ def dominant_topics(spark: SparkSession, assigned: DataFrame, k: int) -> DataFra
     )
 
 
-# ---------------------------------------------------------------- corpus NMF
-
-
-class CorpusNMF:
-    """Fitted corpus NMF: topic-term matrix ``h`` and the loss after each pass."""
-
-    def __init__(self, h: np.ndarray, losses: list[float], doc_topics: DataFrame):
-        self.h = h
-        self.losses = losses
-        self.doc_topics = doc_topics
-
-
-_PASS_SCHEMA = T.StructType(
-    [
-        T.StructField("review_id", T.LongType()),
-        T.StructField("idx", T.ArrayType(T.IntegerType())),
-        T.StructField("val", T.ArrayType(T.DoubleType())),
-        T.StructField("w", T.ArrayType(T.DoubleType())),
-        T.StructField("kind", T.IntegerType()),
-        T.StructField("i", T.IntegerType()),
-        T.StructField("c", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
-
-
-def _nmf_pass(h_bc, inner: int, vocab: int):
-    def run(batches):
-        h, hht = h_bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            lengths = pdf["idx"].map(len).to_numpy()
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
-            idx = np.concatenate(pdf["idx"].to_list()).astype(np.int64) if lengths.sum() else np.zeros(0, np.int64)
-            val = np.concatenate(pdf["val"].to_list()).astype(float) if lengths.sum() else np.zeros(0)
-            w = np.vstack(pdf["w"].to_list())
-            w = nmf.update_rows(w, nmf.sparse_rows_times(h, offsets, idx, val), hht, inner)
-            wtx, wtw = nmf.row_products(w, offsets, idx, val, vocab)
-            n_rows = len(pdf)
-            rows = pd.DataFrame(
-                {
-                    "review_id": pdf["review_id"].to_numpy(),
-                    "idx": pdf["idx"].to_numpy(),
-                    "val": pdf["val"].to_numpy(),
-                    "w": list(w),
-                    "kind": np.zeros(n_rows, dtype=np.int32),
-                    "i": pd.array([None] * n_rows, dtype="Int32"),
-                    "c": pd.array([None] * n_rows, dtype="Int32"),
-                    "value": np.full(n_rows, np.nan),
-                }
-            )
-            ti, tc = np.nonzero(wtx)
-            gi, gc = np.indices(wtw.shape)
-            kinds = np.concatenate([np.ones(len(ti), np.int32), np.full(wtw.size, 2, np.int32)])
-            n_sums = len(kinds)
-            sums = pd.DataFrame(
-                {
-                    "review_id": pd.array([None] * n_sums, dtype="Int64"),
-                    "idx": [None] * n_sums,
-                    "val": [None] * n_sums,
-                    "w": [None] * n_sums,
-                    "kind": kinds,
-                    "i": np.concatenate([ti, gi.ravel()]).astype(np.int32),
-                    "c": np.concatenate([tc, gc.ravel()]).astype(np.int32),
-                    "value": np.concatenate([wtx[ti, tc], wtw.ravel()]),
-                }
-            )
-            yield rows
-            yield sums
-
-    return run
-
-
-def fit_corpus_nmf(
-    spark: SparkSession,
-    weights: DataFrame,
-    vocab_size: int,
-    k: int = 12,
-    max_passes: int = 300,
-    inner: int = 10,
-    tol: float = 1e-4,
-    seed: int = 42,
-    checkpoint_every: int = 10,
-) -> CorpusNMF:
-    """Distributed NMF of a long TF-IDF table ``(review_id, index, weight)``.
-
-    Every pass reads each document once, applies ``inner`` multiplicative
-    updates to its topic weights, and sums W^T X and W^T W; the driver then
-    applies ``inner`` updates to H. Both half-steps never increase the loss,
-    so the recorded loss is non-increasing. The document state is persisted
-    every pass and checkpointed every ``checkpoint_every`` passes.
-    """
-    ensure_checkpoint_dir(spark)
-    ship_package(spark)
-    rows = weights.groupBy("review_id").agg(F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("x"))
-    rows = rows.select(
-        "review_id", F.col("x.index").cast("array<int>").alias("idx"), F.col("x.weight").alias("val")
-    )
-    totals = rows.agg(
-        F.sum(F.aggregate("val", F.lit(0.0), lambda a, v: a + v)).alias("sx"),
-        F.sum(F.aggregate("val", F.lit(0.0), lambda a, v: a + v * v)).alias("sq"),
-        F.count(F.lit(1)).alias("n"),
-    ).collect()[0]
-    if not totals["n"]:
-        raise ValueError("the corpus has no document with a vocabulary term")
-    scale = float(np.sqrt(totals["sx"] / (totals["n"] * vocab_size) / k))
-    sq_norm = float(totals["sq"])
-    w0 = F.expr(
-        f"transform(sequence(0, {k - 1}), j -> CAST({scale!r} AS DOUBLE) * (0.001D + "
-        f"(xxhash64(review_id, j, {seed}) & 2147483647) / 2147483647.0D))"
-    )
-    state = rows.withColumn("w", w0).checkpoint(eager=True)
-    h = np.random.RandomState(seed).uniform(0.001, 1.0, size=(k, vocab_size)) * scale
-    losses: list[float] = []
-    sc = spark.sparkContext
-    cached = None
-    for p in range(max_passes):
-        h_bc = sc.broadcast((h, h @ h.T))
-        out = state.mapInPandas(_nmf_pass(h_bc, inner, vocab_size), _PASS_SCHEMA)
-        # Persist every pass; a reliable checkpoint every few passes bounds the
-        # lineage an executor loss would replay.
-        out = out.checkpoint(eager=True) if (p + 1) % checkpoint_every == 0 else out.persist(StorageLevel.MEMORY_AND_DISK)
-        sums = out.where(F.col("kind") > 0).groupBy("kind", "i", "c").agg(F.sum("value").alias("v")).collect()
-        if cached is not None:
-            cached.unpersist()
-        cached = out if out.storageLevel.useMemory or out.storageLevel.useDisk else None
-        wtx = np.zeros((k, vocab_size))
-        wtw = np.zeros((k, k))
-        for r in sums:
-            (wtx if r["kind"] == 1 else wtw)[r["i"], r["c"]] = r["v"]
-        for _ in range(inner):
-            h = h * wtx / (wtw @ h + nmf.EPS)
-        loss = sq_norm - 2.0 * float((wtx * h).sum()) + float((wtw * (h @ h.T)).sum())
-        losses.append(max(loss, 0.0))
-        state = out.where(F.col("kind") == 0).select("review_id", "idx", "val", "w")
-        h_bc.unpersist()
-        if len(losses) > 1 and losses[0] > 0 and (losses[-2] - losses[-1]) / losses[0] < tol:
-            break
-    return CorpusNMF(h, losses, state.select("review_id", "w"))
-
-
 # ---------------------------------------------------------------- per product
 
 

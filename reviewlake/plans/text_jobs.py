@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reviewlake import sources
 from reviewlake.functions import utc_day
-from reviewlake.operators import complaint_effects, features, terms, topics
+from reviewlake.operators import complaint_effects, corpus_nmf, features, terms, topics
+from reviewlake.operators.vectors import with_vectors
 from reviewlake.plans.tables import ReviewTables
 from reviewlake.session import kept_models, latest_version, new_version
 
@@ -36,14 +37,10 @@ class TextTables(ReviewTables):
     def all_stop_words(self) -> list[str]:
         return terms.stop_word_list(self.stop_words)
 
-    @cached_property
-    def review_term_arrays(self) -> DataFrame:
-        """``(review_id, terms)``: each review's unigrams then bigrams, stop words removed."""
-        return self.keep(terms.with_terms(self.features.select("review_id", "text"), self.english).drop("text"))
-
     @cached_property
     def review_terms(self) -> DataFrame:
-        return self.keep(terms.count_terms(self.review_term_arrays))
+        """How often each review holds each of its unigrams and bigrams, stop words removed."""
+        return self.keep(terms.extract_terms(self.features, self.english))
 
     @cached_property
     def lift_vocabulary(self) -> DataFrame:
@@ -68,8 +65,11 @@ class TextTables(ReviewTables):
         return terms.build_vocabulary(self.corpus_terms, self.corpus_size, min_df, max_df)
 
     @cached_property
-    def topic_vocab_list(self) -> list[str]:
-        return topics.vocabulary_list(self.topic_vocabulary)
+    def topic_vocabulary_size(self) -> int:
+        size = self.topic_vocabulary.count()
+        if not size:
+            raise ValueError("the complaint corpus has no vocabulary term")
+        return size
 
     @cached_property
     def corpus_counts(self) -> DataFrame:
@@ -82,8 +82,8 @@ class TextTables(ReviewTables):
     @cached_property
     def corpus_vectors(self) -> DataFrame:
         """Count vectors of every complaint (empty vectors included) for LDA."""
-        docs = terms.with_terms(self.corpus.select("review_id", "text"), self.english, ngrams=1, out_col="tokens")
-        return self.keep(topics.lda_vectors(docs.select("review_id", "tokens"), self.topic_vocab_list))
+        counts = self.corpus_counts.withColumnRenamed("count", "value")
+        return with_vectors(self.corpus.select("review_id"), counts, self.topic_vocabulary_size)
 
     def models_folder(self, name: str) -> str:
         """The folder of models fitted to the present reviews and stop words."""
@@ -95,8 +95,6 @@ class TextTables(ReviewTables):
 
     def fit_lda(self) -> None:
         """Fit the topic model and keep it, its vocabulary last, for later jobs."""
-        if not self.topic_vocab_list:
-            raise ValueError("the complaint corpus has no vocabulary term")
         self.lda_model = topics.fit_lda(self.corpus_vectors, k=TOPICS)
         version = new_version(self.lda_folder)
         self.lda_model.write().save(f"{version}/model")
@@ -109,7 +107,7 @@ class TextTables(ReviewTables):
         if version is None:
             self.fit_lda()
             return self.__dict__["lda_model"]
-        self.topic_vocab_list = topics.vocabulary_list(self.spark.read.parquet(f"{version}/vocabulary"))
+        self.topic_vocabulary = self.spark.read.parquet(f"{version}/vocabulary")
         return LocalLDAModel.load(f"{version}/model")
 
     @cached_property
@@ -120,19 +118,15 @@ class TextTables(ReviewTables):
     @cached_property
     def lda_terms(self) -> DataFrame:
         model = self.lda_model
-        return topics.lda_topic_terms(self.spark, model, self.topic_vocab_list, TOPIC_WORDS)
+        return topics.lda_topic_terms(model, self.topic_vocabulary, TOPIC_WORDS)
 
     @cached_property
-    def nmf_model(self) -> topics.CorpusNMF:
-        vocab = self.topic_vocab_list
-        if not vocab:
-            raise ValueError("the complaint corpus has no vocabulary term")
-        weights = self.corpus_tfidf.select("review_id", "index", "weight")
-        return topics.fit_corpus_nmf(self.spark, weights, len(vocab), k=TOPICS)
+    def nmf_model(self) -> corpus_nmf.CorpusNMF:
+        return corpus_nmf.fit_corpus_nmf(self.corpus_tfidf, self.topic_vocabulary_size, k=TOPICS)
 
     @cached_property
     def nmf_terms(self) -> DataFrame:
-        return topics.topic_terms_table(self.spark, self.nmf_model.h, self.topic_vocab_list, TOPIC_WORDS)
+        return corpus_nmf.topic_terms(self.nmf_model, self.topic_vocabulary, TOPIC_WORDS)
 
     @cached_property
     def product_topics(self) -> DataFrame:

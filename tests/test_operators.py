@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.functions import rnd, word_count
-from reviewlake.operators import brands, cleaning, dashboard, features, nmf, quality, risk, terms, topics
+from reviewlake.operators import brands, cleaning, corpus_nmf, dashboard, features, nmf, quality, risk, terms, topics
 
 REVIEW_SCHEMA = "review_id bigint, asin string, overall double, reviewText string, summary string, verified boolean"
 
@@ -190,11 +190,41 @@ def test_nmf_loss_never_increases():
 
 def test_corpus_nmf_is_non_negative_and_monotone(spark):
     rng = np.random.RandomState(1)
-    rows = [(d, int(t), float(rng.rand())) for d in range(60) for t in rng.choice(15, 4, replace=False)]
+    x = np.zeros((60, 15))
+    for d in range(60):
+        x[d, rng.choice(15, 4, replace=False)] = rng.rand(4)
+    rows = [(int(d), int(t), float(x[d, t])) for d, t in zip(*np.nonzero(x))]
     weights = spark.createDataFrame(rows, "review_id bigint, index int, weight double")
-    model = topics.fit_corpus_nmf(spark, weights, 15, k=3, max_passes=6, inner=3, tol=0)
-    assert (model.h >= 0).all()
+    model = corpus_nmf.fit_corpus_nmf(weights, 15, k=3, max_passes=6, tol=0)
+    w, h = np.zeros((60, 3)), np.zeros((15, 3))
+    for r in model.reviews.collect():
+        w[r.review_id] = r.f
+    for r in model.terms.collect():
+        h[r["index"]] = r.f
+    assert (w >= 0).all() and (h >= 0).all()
     assert all(b <= a * (1 + 1e-9) for a, b in zip(model.losses, model.losses[1:]))
+    assert model.losses[-1] == pytest.approx(((x - w @ h.T) ** 2).sum())
+    assert model.losses[-1] <= nmf.factorize(x, 3, max_iter=6, tol=0)[2][-1]
+
+
+def test_corpus_nmf_starts_at_the_singular_vectors(spark):
+    rng = np.random.RandomState(2)
+    x = rng.rand(40, 3) @ np.diag([9.0, 3.0, 1.0]) @ rng.rand(3, 12)
+    rows = [(d, t, float(x[d, t])) for d in range(40) for t in range(12)]
+    entries = spark.createDataFrame(rows, "review_id bigint, index int, weight double")
+    _, expected = nmf.nndsvda(x, 3)
+    found = {r["index"]: r.f for r in corpus_nmf.spectral_start(entries, 3, float(x.mean()), seed=1, rounds=8).collect()}
+    assert np.allclose([found[t] for t in range(12)], expected.T, atol=1e-6)
+
+
+def test_least_squares_weights_are_optimal():
+    rng = np.random.RandomState(3)
+    other = rng.rand(20, 4)
+    products, gram = rng.randn(50, 20) @ other, other.T @ other
+    w = nmf.least_squares(products, gram)
+    slope = w @ gram - products
+    assert (w >= 0).all() and slope.min() > -1e-6 and np.abs(slope[w > 0]).max() < 1e-6
+    assert (nmf.least_squares(products, np.zeros((4, 4))) == 0).all()
 
 
 def test_word_count_handles_null(spark):
