@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.functions import utc_day
-from reviewlake.operators import brands, dashboard, features, history, quality, risk
+from reviewlake.operators import brands, dashboard, fair_ratings, features, history, quality, risk
 from reviewlake.plans.tables import ReviewTables
 from reviewlake.session import output_folder
 
@@ -125,3 +125,11 @@ def backtest_risk_levels(spark: SparkSession, data_dir: str, output: str | None
     path = output or output_folder(spark, "risk_backtest")
     levels.write.parquet(path)
     return history.backtest(spark.read.schema(levels.schema).parquet(path))
+
+
+def adjusted_product_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ratings of all products with each reviewer's habit taken out; the reviewers' leniencies are written to ``output``."""
+    reviews = ReviewTables(spark, data_dir).dated.select("asin", "reviewerID", "overall")
+    products, reviewers = fair_ratings.adjusted_ratings(reviews)
+    reviewers.write.parquet(output or output_folder(spark, "reviewer-leniency"))
+    return products
