@@ -101,10 +101,10 @@ def test_kept_topic_model_is_loaded_not_fitted(spark, sf001, monkeypatch):
 
 def test_kept_classifiers_give_the_same_predictions(spark, sf001):
     tables = sentiment_jobs.SentimentTables(spark, sf001)
-    docs = tables._part("test").join(tables.review_term_arrays, "review_id")
-
     expected = {r.review_id: r.pred for r in sentiment_jobs.sentiment_logistic(spark, sf001).collect()}
     folder = latest_version(spark, tables.models_folder("sentiment-logistic"), "vocabulary")
+    kept = sentiment.TfidfSpace(spark.read.parquet(f"{folder}/vocabulary"))
+    docs = kept.vectors(tables._part("test"), tables.review_terms)
     loaded = sentiment.predictions(PipelineModel.load(f"{folder}/model"), docs)
     assert {r.review_id: r.pred for r in loaded.collect()} == expected
 

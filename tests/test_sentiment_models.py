@@ -26,6 +26,18 @@ def test_squared_hinge_gradient_vanishes_at_the_fit(spark):
         assert np.abs(gradient).max() < 1e-3
 
 
+def test_logistic_fit_reaches_the_minimum_despite_rare_terms(spark):
+    rng = np.random.default_rng(3)
+    x = rng.random((300, 40)) * (rng.random((300, 40)) < np.geomspace(0.9, 0.01, 40))
+    label = (x[:, :10].sum(axis=1) > 2).astype(int) + (x[:, 0] > 0.7)
+    rows = [(Vectors.sparse(40, np.flatnonzero(v).tolist(), v[v > 0].tolist()), float(k), 1.0) for v, k in zip(x, label)]
+    model = sentiment.fit_logistic(spark.createDataFrame(rows, ["features", "label", "w"]), 300, cost=10.0, tolerance=1e-6)
+    weights = model.coefficientMatrix.toArray()
+    scores = x @ weights.T + model.interceptVector.toArray()
+    shares = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True) - np.eye(3)[label]
+    assert np.abs(weights + 10.0 * shares.T @ x).max() < 1e-2 and np.abs(shares.sum(axis=0)).max() < 1e-3
+
+
 def test_folds_hold_every_class_evenly(spark):
     rows = spark.createDataFrame([(i, "positive" if i % 10 else "negative") for i in range(101)], "review_id long, sentiment string")
     sizes = {(r.sentiment, r.fold): r["count"] for r in features.with_folds(rows).groupBy("sentiment", "fold").count().collect()}
