@@ -62,3 +62,14 @@ def test_files_land_in_order_and_stay_whole(spark, sf001, tmp_path):
     assert sum(map(len, landed)) == len(first)
     for earlier, later in zip(landed, landed[1:]):
         assert max(first[name] for name in earlier) <= min(first[name] for name in later)
+
+
+def test_parts_of_large_dumps_land_as_several_files(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_jobs, "FILE_BYTES", 30_000)
+    landing = str(tmp_path / "landing")
+    stream_jobs.land_files(spark, sf001, landing, range(2))
+    rows = spark.read.parquet(landing).select("src_file", F.input_file_name().alias("file"))
+    assert rows.select("file").distinct().count() > 2
+    assert rows.groupBy("src_file").agg(F.countDistinct("file").alias("n")).where("n > 1").isEmpty()
+    order = stream_jobs.landing_order(sources.read_raw_reviews(spark, sf001)).where("part < 2")
+    assert rows.count() == sources.read_raw_reviews(spark, sf001).join(order, "src_file").count()
