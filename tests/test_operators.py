@@ -47,6 +47,13 @@ def test_threshold_and_cap(spark):
     )
 
 
+def test_texts_of_a_hot_product_do_not_meet_before_the_choice(spark, capsys):
+    rows = spark.createDataFrame([], "review_id long, asin string, overall double, reviewText string, summary string, verified boolean")
+    cleaning.analysis_reviews(rows).explain("extended")
+    joins = [line for line in capsys.readouterr().out.split("Optimized Logical Plan")[0].splitlines() if "Join LeftSemi" in line]
+    assert joins and all("review_id" in line for line in joins)
+
+
 def test_rates_count_null_ratings_in_denominator(spark):
     df = spark.createDataFrame([(1, "p", 1.0, "t", "s", True), (2, "p", 5.0, "t", "s", None),
                                 (3, "p", None, "t", "s", False)], REVIEW_SCHEMA)
