@@ -64,12 +64,17 @@ def test_files_land_in_order_and_stay_whole(spark, sf001, tmp_path):
         assert max(first[name] for name in earlier) <= min(first[name] for name in later)
 
 
-def test_parts_of_large_dumps_land_as_several_files(spark, sf001, tmp_path, monkeypatch):
-    monkeypatch.setattr(stream_jobs, "FILE_BYTES", 30_000)
+def test_parts_of_large_dumps_land_as_several_files(spark, tmp_path, monkeypatch):
+    # Reviews made up for this test: 40 source files of 5 rows, landed one after the other.
+    made = spark.range(200).selectExpr(
+        "id as review_id", "'a' as asin", "concat('file-', id div 5) as src_file", "timestamp_seconds(id) as landed_at"
+    )
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in sources.tables.RAW_REVIEW_SCHEMA if f.name not in made.columns]
+    made.select("*", *absent).write.parquet(str(tmp_path / "raw_reviews.parquet"))
+    monkeypatch.setattr(stream_jobs, "FILE_BYTES", 300)
     landing = str(tmp_path / "landing")
-    stream_jobs.land_files(spark, sf001, landing, range(2))
-    rows = spark.read.parquet(landing).select("src_file", F.input_file_name().alias("file"))
+    stream_jobs.land_files(spark, str(tmp_path), landing, range(2))
+    rows = spark.read.parquet(landing).select("review_id", "src_file", F.input_file_name().alias("file"))
     assert rows.select("file").distinct().count() > 2
     assert rows.groupBy("src_file").agg(F.countDistinct("file").alias("n")).where("n > 1").isEmpty()
-    order = stream_jobs.landing_order(sources.read_raw_reviews(spark, sf001)).where("part < 2")
-    assert rows.count() == sources.read_raw_reviews(spark, sf001).join(order, "src_file").count()
+    assert sorted(r.review_id for r in rows.collect()) == list(range(50))
