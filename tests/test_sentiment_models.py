@@ -107,3 +107,10 @@ def test_planted_clusters_are_found_for_each_encoder(spark):
     for row in assigned.collect():
         topics.setdefault((row.review_id % 2, row.review_id // 2 % 3), set()).add(row.topic_id)
     assert all(len(found) == 1 for found in topics.values()) and len(set.union(*topics.values())) == 6
+
+
+def test_vectors_of_both_parts_are_built_at_once_without_texts(spark, sf001):
+    t = sentiment_jobs.SentimentTables(spark, sf001)
+    assert "text" not in t.train_vectors.columns + t.test_vectors.columns
+    assert t.test_vectors.inputFiles() == t.labelled_vectors.inputFiles()
+    assert t.train_vectors.count() == t.n_train and t.test_vectors.count() == t._part("test").count()
