@@ -8,6 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from reviewlake.operators import embeddings, features, linear_svm, sentiment
+from reviewlake.operators.vectors import with_vectors
 from reviewlake.plans import cleaning_jobs, sentiment_jobs
 
 
@@ -114,3 +115,10 @@ def test_vectors_of_both_parts_are_built_at_once_without_texts(spark, sf001):
     assert "text" not in t.train_vectors.columns + t.test_vectors.columns
     assert t.test_vectors.inputFiles() == t.labelled_vectors.inputFiles()
     assert t.train_vectors.count() == t.n_train and t.test_vectors.count() == t._part("test").count()
+
+
+def test_long_documents_get_unit_vectors(spark):
+    rows = spark.range(30_000).selectExpr("0L as review_id", "id as index", "2.0 as value")
+    docs = spark.createDataFrame([(0,), (1,)], "review_id long")
+    found = {r.review_id: r.features for r in with_vectors(docs, rows, 30_000, unit_length=True).collect()}
+    assert np.allclose(found[0].values, 30_000**-0.5) and len(found[0].values) == 30_000 and not len(found[1].values)
