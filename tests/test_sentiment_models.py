@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import AccumulatorParam, TaskContext
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from reviewlake.operators import embeddings, features, linear_svm, sentiment
+from reviewlake.operators import embeddings, features, linear_fit, linear_svm, sentiment
 from reviewlake.operators.vectors import with_vectors
 from reviewlake.plans import cleaning_jobs, sentiment_jobs
 
@@ -122,3 +123,29 @@ def test_long_documents_get_unit_vectors(spark):
     docs = spark.createDataFrame([(0,), (1,)], "review_id long")
     found = {r.review_id: r.features for r in with_vectors(docs, rows, 30_000, unit_length=True).collect()}
     assert np.allclose(found[0].values, 30_000**-0.5) and len(found[0].values) == 30_000 and not len(found[1].values)
+
+
+class Largest(AccumulatorParam):
+    def zero(self, value):
+        return value
+
+    def addInPlace(self, a, b):
+        return max(a, b)
+
+
+def small_training_rows(spark):
+    rows = [(Vectors.sparse(4, [i % 4], [1.0]), float(i % 3), 1.0, sentiment.CLASSES[i % 3]) for i in range(400)]
+    return spark.createDataFrame(rows, ["features", "label", "w", "sentiment"])
+
+
+def test_a_fitting_pass_has_no_more_tasks_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    last_task = spark.sparkContext.accumulator(0, Largest())
+
+    def loss(scores, label, w):
+        last_task.add(TaskContext.get().partitionId())
+        return linear_svm.squared_hinge(scores, label, w)
+
+    blocks = linear_fit.packed_rows(small_training_rows(spark).repartition(5 * cores)).repartition(5 * cores)
+    linear_fit.fit_weights(blocks, loss, 3, np.ones(5), 1.0, 1e-3, 2)
+    assert 0 < last_task.value < cores
