@@ -293,3 +293,13 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     back = sorted(read_review_csv(spark, out).collect(), key=lambda r: r.review_id)
     assert back[0].asin == "0000000007" and back[0].reviewText == text and back[0].summary == ""
     assert back[1].overall is None and back[1].summary is None and back[1].verified is None
+
+
+def test_terms_are_counted_without_sending_them_to_other_tasks(spark):
+    rows = [(1, "good cable good cable"), (2, "the"), (3, "")]
+    found = terms.extract_terms(spark.createDataFrame(rows, "review_id bigint, text string"), ["the"])
+    counted = {(r.review_id, r.term): r["count"] for r in found.collect()}
+    assert counted == {(1, "good"): 2, (1, "cable"): 2, (1, "good cable"): 2, (1, "cable good"): 1}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("term#" in line for line in shuffles)
