@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark import AccumulatorParam, TaskContext
@@ -149,3 +151,12 @@ def test_a_fitting_pass_has_no_more_tasks_than_cores(spark):
     blocks = linear_fit.packed_rows(small_training_rows(spark).repartition(5 * cores)).repartition(5 * cores)
     linear_fit.fit_weights(blocks, loss, 3, np.ones(5), 1.0, 1e-3, 2)
     assert 0 < last_task.value < cores
+
+
+def test_both_linear_classifiers_read_the_same_packed_rows(spark, monkeypatch):
+    packed, pack = [], linear_fit.packed_rows
+    monkeypatch.setattr(linear_fit, "packed_rows", lambda rows: packed.append(rows) or pack(rows))
+    t = sentiment_jobs.SentimentTables(spark, "unused")
+    t.train_vectors, t.n_train, t.linear_space = small_training_rows(spark), 400, SimpleNamespace(size=4)
+    assert t.logistic_model.numFeatures == 4 and len(t.svm_model.models) == 3
+    assert len(packed) == 1
