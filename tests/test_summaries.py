@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from reviewlake.operators import profile, reports, stats, topics
+from reviewlake.plans import text_jobs
 
 
 def test_density_is_a_gaussian_sum(spark):
@@ -86,3 +87,15 @@ def test_nine_findings_hold_their_numbers(spark):
         "Topic 1 holds 60.0% of complaints: a, b",
         "4 of the ranked brands have at least 500 reviews",
     ]
+
+
+def test_product_topics_start_from_stored_terms(spark):
+    t = text_jobs.TextTables(spark, "unused")
+    t.english = ["the"]
+    # Complaints made up for the test.
+    rows = [(i, "a", 1.0, "the broken cable" if i % 2 else "broken plug") for i in range(6)] + [(9, "b", 1.0, "broken cable")]
+    t.analysed = spark.createDataFrame(rows, "review_id bigint, asin string, overall double, reviewText string").repartition(3)
+    found = t.product_topics
+    assert {(r.asin, r.term) for r in found.collect()} == {("a", w) for w in ("broken", "cable", "plug", "broken cable", "broken plug")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and "LocalRelation" not in plan
