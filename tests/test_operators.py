@@ -303,3 +303,13 @@ def test_terms_are_counted_without_sending_them_to_other_tasks(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("term#" in line for line in shuffles)
+
+
+def test_a_task_counts_the_terms_of_one_document_at_a_time(spark):
+    rows = [(1, "a", "red cable red cable"), (1, "a", "cable"), (2, "b", None), (3, "b", "the")]
+    docs = spark.createDataFrame(rows, "review_id bigint, asin string, text string")
+    found = terms.extract_terms(docs, ["the"], also=("asin",))
+    counted = {(r.review_id, r.asin, r.term, r.ngram): r["count"] for r in found.collect()}
+    assert counted == {(1, "a", "red", 1): 2, (1, "a", "cable", 1): 3, (1, "a", "red cable", 2): 2, (1, "a", "cable red", 2): 1}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any("Aggregate(" in line and "term#" in line for line in plan.splitlines())
