@@ -10,7 +10,7 @@ from pyspark import AccumulatorParam, TaskContext
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from reviewlake.operators import embeddings, features, linear_fit, linear_svm, sentiment
+from reviewlake.operators import embeddings, features, linear_fit, linear_svm, sentiment, terms
 from reviewlake.operators.vectors import with_vectors
 from reviewlake.plans import cleaning_jobs, sentiment_jobs
 
@@ -160,3 +160,27 @@ def test_both_linear_classifiers_read_the_same_packed_rows(spark, monkeypatch):
     t.train_vectors, t.n_train, t.linear_space = small_training_rows(spark), 400, SimpleNamespace(size=4)
     assert t.logistic_model.numFeatures == 4 and len(t.svm_model.models) == 3
     assert len(packed) == 1
+
+
+def test_both_vocabularies_come_from_one_count_of_the_training_terms(spark, monkeypatch):
+    counted, count = [], terms.term_frequencies
+    monkeypatch.setattr(terms, "term_frequencies", lambda *a, **k: counted.append(a) or count(*a, **k))
+    t = sentiment_jobs.SentimentTables(spark, "unused")
+    # Reviews made up for this test: "rare" is in four training reviews, "test" in none.
+    rows = [(i, "train", term, 1 + (" " in term), 2) for i in range(6) for term in ("good", "good fit", "fit", "rare") if term != "rare" or i < 4]
+    rows += [(i, "test", "test", 1, 1) for i in range(10, 16)]
+    t.review_terms = spark.createDataFrame(rows, "review_id long, split string, term string, ngram int, count long")
+    t.labelled = spark.range(20).selectExpr("id as review_id", "'' as text", "'positive' as sentiment", "if(id < 10, 'train', 'test') as split")
+    assert {r.term: r["index"] for r in t.nb_space.idf_table.collect()} == {"fit": 0, "good": 1}
+    assert {r.term: r["index"] for r in t.linear_space.idf_table.collect()} == {"fit": 0, "good": 1, "good fit": 2}
+    assert len(counted) == 1
+
+
+def test_term_weights_are_scaled_in_one_pass_over_the_terms(spark, tmp_path):
+    rows = [(1, "a", 3), (1, "b", 4), (1, "unknown", 9), (2, "b", 2), (3, "unknown", 1), (None, "a", 1), (4, "a", 1), (4, "a", 1)]
+    spark.createDataFrame(rows, "review_id long, term string, count long").write.parquet(str(tmp_path / "terms"))
+    idf = spark.createDataFrame([("a", 0, 1.0), ("b", 1, 1.0)], "term string, index int, idf double")
+    found = sentiment.tfidf_rows(spark.read.parquet(str(tmp_path / "terms")), idf)
+    weights = sorted((r.review_id, r["index"], round(r.weight, 9)) for r in found.collect())
+    assert weights == [(1, 0, 0.6), (1, 1, 0.8), (2, 1, 1.0), (4, 0, round(0.5**0.5, 9)), (4, 0, round(0.5**0.5, 9))]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
