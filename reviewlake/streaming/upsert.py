upsert_product_metadata: clean each batch once and shuffle only the newest samples

Symptom: Each merge reads and cleans the landed reviews several times, and its cost grows with the number of batches merged before.
Evidence: On 950,000 reviews in eight batches, each batch was read seven times. To find the newest sample of each product, all earlier versions were shuffled with their texts, up to 223 MB in one step of the last merge.
Fix: The cleaned batch and its products are written once and read from there. The small table of counts tells in which batch a product's sample is newest, so only that version is kept for the merge.
Effect: at 1 GB of input CPU 1953 -> 1507 s, shuffle 18.24 -> 8.12 GB, spill 0.00 -> 0.00 GB, read 15.49 -> 10.85 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 8394 -> 5484 s, shuffle 112.85 -> 79.33 GB, spill 0.00 -> 0.00 GB, read 92.80 -> 64.45 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 612 -> 612 MB; with hot keys, at 1 GB of input CPU 2083 -> 1377 s, shuffle 15.84 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 14.64 -> 10.06 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from reviewlake.functions import digest_key
 from reviewlake.operators.cleaning import REVIEW_COLUMNS, clean_reviews, dedupe_catalog
-from reviewlake.session import path_exists
+from reviewlake.session import path_exists, stored
 from reviewlake.sources.files import CLEAN_REVIEW_SCHEMA
 from reviewlake.streaming.ingest import landed_reviews
 
@@ -65,13 +65,9 @@ _BATCH = T.StructField("batch", T.LongType())
 _BUCKET = T.StructField("bucket", T.IntegerType())
 
 
-def _latest(versions: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
-    """For each touched product, its rows of the newest batch before ``batch_id``."""
-    earlier = versions.where(F.col("batch") < batch_id).join(touched, ["bucket", "asin"], "left_semi")
-    newest = Window.partitionBy("asin")
-    return earlier.withColumn("_last", F.max("batch").over(newest)).where(F.col("batch") == F.col("_last")).drop(
-        "_last", "batch", "bucket"
-    )
+def _latest(versions: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of each touched product from ``batch``, its newest earlier one."""
+    return versions.join(touched, ["bucket", "asin", "batch"], "left_semi").drop("batch", "bucket")
 
 
 def _merge_batch(spark: SparkSession, catalog: DataFrame, state: str, min_reviews: int, cap: int, seed: int):
@@ -81,26 +77,24 @@ def _merge_batch(spark: SparkSession, catalog: DataFrame, state: str, min_review
         def out(name: str) -> str:
             return os.path.join(paths[name], f"batch={batch_id}")
 
-        incoming = clean_reviews(batch).dropDuplicates(["review_id"]).withColumn("bucket", _bucket())
-        touched = incoming.select("asin", "bucket").distinct()
+        # Written once, as each table below needs the reviews or their products again.
+        incoming = stored(clean_reviews(batch).dropDuplicates(["review_id"]).withColumn("bucket", _bucket()), "incoming-reviews")
+        counts = _history(spark, paths["counts"], COUNTS_SCHEMA, [_BATCH]).where(F.col("batch") < batch_id)
+        # Every batch writes the count and the sample of the same products, so the small table tells where both are newest.
+        newest = counts.groupBy("asin").agg(F.max_by("n", "batch").alias("n"), F.max("batch").alias("batch"))
+        touched = stored(incoming.select("asin", "bucket").distinct().join(newest, "asin", "left"), "touched-products")
         ids = _history(spark, paths["ids"], IDS_SCHEMA, [_BATCH, _BUCKET])
         seen = ids.where(F.col("batch") < batch_id).join(touched, ["bucket", "asin"], "left_semi").select("review_id")
         fresh = incoming.join(seen, "review_id", "left_anti")
         fresh.select("review_id", "asin", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(out("ids"))
         fresh = spark.read.schema(IDS_SCHEMA).parquet(out("ids")).join(incoming, ["review_id", "asin"])
 
-        counts = _history(spark, paths["counts"], COUNTS_SCHEMA, [_BATCH]).withColumn("bucket", _bucket())
-        old_n = _latest(counts, touched, batch_id)
         added = fresh.groupBy("asin").agg(F.count(F.lit(1)).alias("_add"))
-        new_n = (
-            touched.join(old_n, "asin", "left")
-            .join(added, "asin", "left")
-            .select("asin", "bucket", (F.coalesce("n", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("n"))
-        )
-        new_n.drop("bucket").write.mode("overwrite").parquet(out("counts"))
+        new_n = touched.join(added, "asin", "left").select("asin", (F.coalesce("n", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("n"))
+        new_n.write.mode("overwrite").parquet(out("counts"))
 
         samples = _history(spark, paths["samples"], SAMPLE_SCHEMA, [_BATCH, _BUCKET])
-        old_sample = _latest(samples, touched, batch_id)
+        old_sample = _latest(samples, touched)
         arriving = fresh.select(*REVIEW_COLUMNS, digest_key("review_id", "cap", seed).alias("_key"))
         order = Window.partitionBy("asin").orderBy("_key", "review_id")
         merged = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewlake import sources, streaming
 from reviewlake.plans import cleaning_jobs, stream_jobs
 from reviewlake.session import output_folder
+from reviewlake.streaming import upsert
 
 
 def _rows(df, key):
@@ -78,3 +79,27 @@ def test_parts_of_large_dumps_land_as_several_files(spark, tmp_path, monkeypatch
     assert rows.select("file").distinct().count() > 2
     assert rows.groupBy("src_file").agg(F.countDistinct("file").alias("n")).where("n > 1").isEmpty()
     assert sorted(r.review_id for r in rows.collect()) == list(range(50))
+
+
+def test_a_merge_reads_its_batch_once_for_reviews_and_once_for_file_names(spark):
+    state, read = output_folder(spark, "state"), spark.sparkContext.accumulator(0)
+    catalog = spark.createDataFrame([(a, a.upper(), None) for a in "abc"], "asin string, title string, brand string")
+    merge = upsert._merge_batch(spark, catalog, state, min_reviews=2, cap=2, seed=42)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def land(number: int, *reviews: tuple) -> dict:
+        # Reviews made up for this test, each with more than 20 words.
+        rows = [(i, asin, stars, "word " * 25, None, True) for i, asin, stars in reviews]
+        schema = "review_id long, asin string, overall double, reviewText string, summary string, verified boolean"
+        before = read.value
+        merge(spark.createDataFrame(rows, schema).coalesce(1).mapInArrow(counted, schema), number)
+        assert read.value - before <= 2 * len(rows)
+        return {r.asin: (r.avg_rating, r.review_count) for r in upsert.latest_metadata(spark, state).collect()}
+
+    assert land(0, (1, "a", 1.0), (2, "a", 3.0), (3, "b", 5.0), (3, "b", 5.0), (4, None, 1.0)) == {"a": (2.0, 2)}
+    assert land(1, (5, "b", 4.0), (6, "c", 2.0)) == {"a": (2.0, 2), "b": (4.5, 2)}
+    assert land(2, (1, "a", 1.0), (3, "b", 5.0), (7, "c", 2.0)) == {"a": (2.0, 2), "b": (4.5, 2), "c": (2.0, 2)}
