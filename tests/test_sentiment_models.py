@@ -184,3 +184,15 @@ def test_term_weights_are_scaled_in_one_pass_over_the_terms(spark, tmp_path):
     weights = sorted((r.review_id, r["index"], round(r.weight, 9)) for r in found.collect())
     assert weights == [(1, 0, 0.6), (1, 1, 0.8), (2, 1, 1.0), (4, 0, round(0.5**0.5, 9)), (4, 0, round(0.5**0.5, 9))]
     assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
+def test_labels_are_matched_with_the_split_once(spark):
+    t = sentiment_jobs.SentimentTables(spark, "unused")
+    # Reviews made up for this test; the last id stands twice, once in each part.
+    t.features = spark.createDataFrame([(1, "a", "positive"), (2, "b", "negative"), (3, "c", "neutral"), (3, "d", "neutral")], "review_id long, text string, sentiment string")
+    t.split = spark.createDataFrame([(1, "train"), (2, "test"), (3, "train"), (3, "test")], "review_id long, split string")
+    train, test = t._part("train"), t._part("test")
+    assert sorted(map(tuple, train.collect())) == [(1, "positive"), (3, "neutral"), (3, "neutral")] and t.n_train == 3
+    assert sorted(map(tuple, test.collect())) == [(2, "negative"), (3, "neutral"), (3, "neutral")]
+    assert train.inputFiles() == test.inputFiles() == t.labels.inputFiles()
+    assert "Join" not in train._jdf.queryExecution().sparkPlan().toString()
